@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.plans import client_reports as cr
+from marquee.plans import data_quality as dq
+from marquee.plans import grouped_reports as gr
 from marquee.plans import movie_reports as mr
+from marquee.plans import text_reports as tr
+from marquee.session import fresh_dir, local_path
 from marquee.sources import readers
 
 
@@ -125,3 +130,144 @@ def director_filmography(spark: SparkSession, data_dir: str, director: str | Non
     """All distinct movie rows of one director; by default the busiest one."""
     movies = readers.movie_metadata(spark, data_dir)
     return mr.director_filmography(movies, _director_or_busiest(movies, director))
+
+
+# Reports for every director, genre or year at once.
+
+
+def director_actor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and credits for every (director, actor) pair."""
+    return gr.director_actor_totals(readers.movie_metadata(spark, data_dir))
+
+
+def top_actors_per_director(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n top actors of every director."""
+    return gr.top_actors_per_director(readers.movie_metadata(spark, data_dir), n)
+
+
+def genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies, total gross and mean score per genre."""
+    return gr.genre_totals(readers.movie_metadata(spark, data_dir))
+
+
+def top_directors_by_genre(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n top directors of every genre."""
+    return gr.top_directors_by_genre(readers.movie_metadata(spark, data_dir), n)
+
+
+def top_actors_by_genre(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n top actors of every genre."""
+    return gr.top_actors_by_genre(readers.movie_metadata(spark, data_dir), n)
+
+
+def top_movies_per_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n highest-grossing movies of every year."""
+    return gr.top_movies_per_year(readers.movie_metadata(spark, data_dir), n)
+
+
+def yearly_gross_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies, gross and votes per release year."""
+    return gr.yearly_gross_totals(readers.movie_metadata(spark, data_dir))
+
+
+def most_voted_by_genre(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n most-voted movies of every genre."""
+    return gr.most_voted_by_genre(readers.movie_metadata(spark, data_dir), n)
+
+
+def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies carrying each pair of genres together."""
+    return gr.genre_pair_counts(readers.movie_metadata(spark, data_dir))
+
+
+def actor_pair_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared movies and their gross for each pair of actors."""
+    return gr.actor_pair_collaborations(readers.movie_metadata(spark, data_dir))
+
+
+# Data quality.
+
+
+def movie_link_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct rows of every movie link seen more than once."""
+    return dq.movie_link_duplicates(readers.movie_metadata(spark, data_dir))
+
+
+def conflicting_movie_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions and differing columns of movies whose rows disagree."""
+    return dq.conflicting_movie_versions(readers.movie_metadata(spark, data_dir))
+
+
+def client_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client ids whose rows disagree on city, sex or age."""
+    return dq.client_id_conflicts(readers.client_registry(spark, data_dir))
+
+
+def movie_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct movie row as a JSON object."""
+    return dq.movie_json_rows(readers.movie_metadata(spark, data_dir))
+
+
+# Text corpus.
+
+
+def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every line with its position."""
+    return tr.tokenize_words(readers.text_lines(spark, data_dir))
+
+
+def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count words, save them as '(word,count)' text in a new folder, return them.
+
+    ``output`` must not exist yet; by default a new folder under the work
+    folder is used.
+    """
+    path = output or fresh_dir(spark, "word_count")
+    return tr.save_word_count(readers.text_lines(spark, data_dir), path)
+
+
+def top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n most frequent tokens."""
+    return tr.top_words(readers.text_lines(spark, data_dir), n)
+
+
+def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts per corpus file."""
+    return tr.word_count_by_file(readers.text_lines(spark, data_dir))
+
+
+# Clients.
+
+
+def derby_url(spark: SparkSession) -> str:
+    """An embedded Derby database under the work folder (local mode only).
+
+    Embedded Derby lives inside one JVM, so it only serves a local-mode
+    session; on a cluster pass the URL of a real database instead.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("pass a JDBC url: an embedded database only works in local mode")
+    return f"jdbc:derby:{local_path(fresh_dir(spark, 'derby'))};create=true"
+
+
+def export_client_cities(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "clienteTemp",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Overwrite a database table with every client's id and city; return it."""
+    return cr.export_client_cities(
+        readers.client_registry(spark, data_dir), url or derby_url(spark), table, properties
+    )
+
+
+def load_client_table(spark: SparkSession, data_dir: str, table: str = "cliente") -> DataFrame:
+    """Replace the catalog table of clients and read it back."""
+    return cr.load_client_table(readers.client_registry(spark, data_dir), table)
+
+
+def client_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client rows and distinct ids per city."""
+    return cr.client_city_counts(readers.client_registry(spark, data_dir))
