@@ -17,8 +17,10 @@ from marquee.plans import client_reports as cr
 from marquee.plans import data_quality as dq
 from marquee.plans import grouped_reports as gr
 from marquee.plans import movie_reports as mr
+from marquee.plans import requests as rq
 from marquee.plans import text_reports as tr
 from marquee.session import fresh_dir, local_path
+from marquee.sources import landed_lines as ll
 from marquee.sources import readers
 
 
@@ -271,3 +273,62 @@ def load_client_table(spark: SparkSession, data_dir: str, table: str = "cliente"
 def client_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client rows and distinct ids per city."""
     return cr.client_city_counts(readers.client_registry(spark, data_dir))
+
+
+# Landed movie files.
+
+
+def read_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movie rows parsed from every landed data line."""
+    return ll.parse_movie_lines(readers.movie_csv_lines(spark, data_dir))
+
+
+def quarantine_malformed_movie_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write malformed movie lines with their reason to a quarantine table
+    (Parquet folder ``output``, by default a new one under the work folder)
+    and return its content."""
+    path = output or fresh_dir(spark, "movie_quarantine")
+    ll.malformed_lines(readers.movie_csv_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def movie_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts, malformed lines, header check and delay per delivery."""
+    return ll.movie_file_summary(readers.movie_csv_lines(spark, data_dir))
+
+
+def load_movie_table(spark: SparkSession, data_dir: str, table: str = "movies") -> DataFrame:
+    """Replace the catalog table of movies with every landed file; read it back."""
+    from marquee.sources.sinks import read_table, replace_table
+
+    replace_table(ll.parse_movie_lines(readers.movie_csv_lines(spark, data_dir)), table)
+    return read_table(spark, table)
+
+
+# Report requests.
+
+
+def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity, reason and typed parameters of every distinct request."""
+    return rq.validate_requests(readers.report_requests(spark, data_dir))
+
+
+def request_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests per job and outcome."""
+    return rq.request_validation_summary(readers.report_requests(spark, data_dir))
+
+
+def genre_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 matching movies of every valid genre search."""
+    return rq.genre_search_requests(
+        readers.report_requests(spark, data_dir), readers.movie_metadata(spark, data_dir)
+    )
+
+
+def director_actor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top actors of the named director of every valid director request."""
+    return rq.director_actor_requests(
+        readers.report_requests(spark, data_dir), readers.movie_metadata(spark, data_dir)
+    )
