@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.plans import approximate as ap
 from marquee.plans import client_reports as cr
+from marquee.plans import collaboration as cg
 from marquee.plans import data_quality as dq
 from marquee.plans import grouped_reports as gr
 from marquee.plans import movie_reports as mr
@@ -332,3 +334,65 @@ def director_actor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.director_actor_requests(
         readers.report_requests(spark, data_dir), readers.movie_metadata(spark, data_dir)
     )
+
+
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every valid report request with its JSON rows."""
+    return rq.answer_report_requests(
+        readers.report_requests(spark, data_dir),
+        readers.movie_metadata(spark, data_dir),
+        readers.client_registry(spark, data_dir),
+    )
+
+
+def movie_sql_view(
+    spark: SparkSession, data_dir: str, sql: str = rq.MOVIE_VIEW_QUERY, args: dict | None = None
+) -> DataFrame:
+    """Run a parameterised SQL query over the distinct movie rows, exposed as
+    view ``movie_rows``; by default movies and gross per rating since 2000."""
+    return rq.movie_sql_view(readers.movie_metadata(spark, data_dir), sql, args if args is not None else {"since": 2000})
+
+
+# Estimates.
+
+
+def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct actor names."""
+    return ap.approx_distinct_actors(readers.movie_metadata(spark, data_dir))
+
+
+def approx_top_actors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n actors with the highest credited gross, with their totals."""
+    return ap.approx_top_actors(readers.movie_metadata(spark, data_dir), n)
+
+
+def frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
+    """Words making up at least a share ``phi`` of all tokens."""
+    return ap.frequent_words(readers.text_lines(spark, data_dir), phi)
+
+
+def approx_gross_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of gross per genre."""
+    return ap.approx_gross_quantiles_by_genre(readers.movie_metadata(spark, data_dir))
+
+
+def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and estimated distinct tokens per corpus file."""
+    return ap.approx_distinct_words_per_file(readers.text_lines(spark, data_dir))
+
+
+# Collaboration graph.
+
+
+def actor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the shared-movie graph of actors."""
+    return cg.actor_collaboration_components(readers.movie_metadata(spark, data_dir))
+
+
+def actor_collaboration_distance(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Shared-movie distance from ``source`` (by default the most credited
+    actor) to every reachable actor."""
+    movies = readers.movie_metadata(spark, data_dir)
+    if source is None:
+        source = cg.busiest_actor(movies) or ""
+    return cg.actor_collaboration_distance(movies, source)

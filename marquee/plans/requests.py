@@ -250,3 +250,138 @@ r AS (SELECT *, row_number() OVER (PARTITION BY request_id
         ORDER BY gross DESC NULLS LAST, actor_name ASC NULLS FIRST) AS rank FROM t)
 SELECT request_id, CAST(rank AS INTEGER) AS rank, actor_name, gross, qtd_movies FROM r WHERE rank <= top_n
 """
+
+
+# Rows of a ranked answer are grouped in buckets of this many ranks, so a
+# request for the first n rows joins ceil(n / ANSWER_BUCKET) buckets on
+# equality instead of testing every row with "rank <= n".
+ANSWER_BUCKET = 1000
+
+
+def _ranked_json(report: DataFrame, order: list[Column]) -> DataFrame:
+    """(rank, json) of a report already limited to the rows any request wants."""
+    from pyspark.sql import Window
+
+    return report.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("json"),
+    )
+
+
+def _prefix_answers(wanted: DataFrame, ranked: DataFrame, job: str) -> DataFrame:
+    """Each request (request_id, top_n) gets ranks 1..top_n of ``ranked``."""
+    total = ranked.count()
+    buckets = wanted.where(F.least(F.col("top_n"), F.lit(total)) >= 1).select(
+        "request_id",
+        "top_n",
+        F.explode(
+            F.sequence(F.lit(0), F.floor((F.least(F.col("top_n"), F.lit(total)) - 1) / ANSWER_BUCKET).cast("int"))
+        ).alias("bucket"),
+    )
+    rows = ranked.withColumn("bucket", F.floor((F.col("rank") - 1) / ANSWER_BUCKET).cast("int"))
+    return (
+        buckets.join(rows, "bucket")
+        .where(F.col("rank") <= F.col("top_n"))
+        .select("request_id", F.lit(job).alias("job_name"), F.col("rank").cast("int").alias("row_no"), "json")
+    )
+
+
+def answer_report_requests(
+    requests: DataFrame, movies: DataFrame, clients: DataFrame, client_buckets: int = 64
+) -> DataFrame:
+    """Run every valid request against the movie or client table at once.
+
+    Output: request_id, job_name, row_no (the row's 1-based place in the
+    answer, null for the unordered client export) and json (the row as a JSON
+    object, null fields left out). Requests of one job share one ranked
+    result, computed once up to the largest count any of them asks for.
+    """
+    from marquee.plans import movie_reports as mr
+    from marquee.operators.relational import ordering as order_of
+
+    valid = validate_requests(requests).where(F.col("valid"))
+    answers: list[DataFrame] = []
+    ranked_reports = {
+        "top_grossing_movies": (mr.top_grossing_movies, total_ordering(mr.TOP_GROSSING_COLUMNS, [("gross", "desc")])),
+        "most_voted_movies": (
+            mr.most_voted_movies,
+            total_ordering(mr.MOST_VOTED_COLUMNS, [("num_voted_users", "desc")]),
+        ),
+        "top_directors": (mr.top_directors, order_of([("gross_total", "desc"), ("director_name", "asc")])),
+        "top_actors": (mr.top_actors, order_of([("gross", "desc"), ("actor_name", "asc")])),
+    }
+    for job, (report, order) in ranked_reports.items():
+        wanted = valid.where(F.col("job_name") == F.lit(job)).select("request_id", "top_n")
+        largest = wanted.agg(F.max("top_n")).first()[0]
+        if largest is None or largest < 1:
+            continue
+        answers.append(_prefix_answers(wanted, _ranked_json(report(movies, largest), order), job))
+
+    if valid.where(F.col("job_name") == F.lit("genre_list")).limit(1).count():
+        wanted = valid.where(F.col("job_name") == F.lit("genre_list")).select(
+            "request_id", F.lit(MAX_INT).alias("top_n")
+        )
+        answers.append(_prefix_answers(wanted, _ranked_json(mr.genre_list(movies), [F.col("genre").asc()]), "genre_list"))
+
+    search = genre_search_requests(requests, movies)
+    answers.append(
+        search.select(
+            "request_id",
+            F.lit("movies_by_genre").alias("job_name"),
+            F.col("rank").alias("row_no"),
+            F.to_json(F.struct(*GENRE_SEARCH_COLUMNS)).alias("json"),
+        )
+    )
+    director = director_actor_requests(requests, movies)
+    answers.append(
+        director.select(
+            "request_id",
+            F.lit("top_actors_for_director").alias("job_name"),
+            F.col("rank").alias("row_no"),
+            F.to_json(F.struct("actor_name", "gross", "qtd_movies")).alias("json"),
+        )
+    )
+
+    # Every export request returns all client rows. Rows are spread over
+    # client_buckets buckets and each request joins every bucket, so the
+    # copies are made in parallel by bucket rather than by one task.
+    exports = valid.where(F.col("job_name") == F.lit("export_client_cities")).select(
+        "request_id", F.explode(F.sequence(F.lit(0), F.lit(client_buckets - 1))).alias("bucket")
+    )
+    client_rows = clients.select(
+        F.pmod(F.xxhash64("idcli", "cidade"), F.lit(client_buckets)).cast("int").alias("bucket"),
+        F.to_json(F.struct("idcli", "cidade")).alias("json"),
+    )
+    answers.append(
+        exports.join(client_rows, "bucket").select(
+            "request_id",
+            F.lit("export_client_cities").alias("job_name"),
+            F.lit(None).cast("int").alias("row_no"),
+            "json",
+        )
+    )
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, answers)
+
+
+def movie_sql_view(movies: DataFrame, sql: str, args: dict | None = None, view: str = "movie_rows") -> DataFrame:
+    """Register the distinct movie rows as temporary view ``view`` and run the
+    caller's parameterised query over it (``:name`` markers bound from
+    ``args`` as literals, never pasted into the text)."""
+    from marquee.sources.sinks import query_view
+
+    return query_view(dedup_rows(movies), view, sql, args)
+
+
+# A default question for the view: per content rating, distinct movie rows
+# released in or after a given year and their total gross.
+MOVIE_VIEW_QUERY = """
+SELECT content_rating, count(*) AS movies, sum(gross) AS gross_total
+FROM movie_rows WHERE title_year >= :since GROUP BY content_rating
+"""
+
+MOVIE_SQL_VIEW_SQL = """
+SELECT content_rating, count(*) AS movies, CAST(sum(gross) AS BIGINT) AS gross_total
+FROM (SELECT DISTINCT * FROM movie_metadata) WHERE title_year >= {since} GROUP BY content_rating
+"""
