@@ -53,8 +53,18 @@ def _count_value(text: Column) -> Column:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: job_name, valid, reason and the typed
-    parameters (top_n, director, genre) of valid requests."""
-    r = requests.dropDuplicates(["request_id"]).select("request_id", "job_name", "body")
+    parameters (top_n, director, genre) of valid requests.
+
+    Retries are exact copies, so deduplicating on request_id alone is exact
+    and shuffles only the id.
+    """
+    return validation_columns(requests.dropDuplicates(["request_id"]))
+
+
+def validation_columns(requests: DataFrame) -> DataFrame:
+    """Validate each request row as it is (a projection, no dedup), so it
+    serves batch tables and streams alike."""
+    r = requests.select("request_id", "job_name", "body")
     eq = F.instr("body", "=")
     key = F.trim(F.substring_index("body", "=", 1), F.lit(" "))
     r = r.withColumn("has_eq", eq > 0).withColumn("key", key).withColumn(
