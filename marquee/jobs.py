@@ -18,6 +18,7 @@ from marquee.plans import client_reports as cr
 from marquee.plans import collaboration as cg
 from marquee.plans import data_quality as dq
 from marquee.plans import grouped_reports as gr
+from marquee.plans import models as ml
 from marquee.plans import movie_reports as mr
 from marquee.plans import requests as rq
 from marquee.plans import text_reports as tr
@@ -396,3 +397,16 @@ def actor_collaboration_distance(spark: SparkSession, data_dir: str, source: str
     if source is None:
         source = cg.busiest_actor(movies) or ""
     return cg.actor_collaboration_distance(movies, source)
+
+
+# Learned estimates.
+
+
+def gross_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated gross of every distinct movie row, missing gross filled in."""
+    return ml.gross_estimate_model(readers.movie_metadata(spark, data_dir))
+
+
+def genre_from_keywords_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres predicted from plot keywords for every distinct movie row."""
+    return ml.genre_from_keywords_model(readers.movie_metadata(spark, data_dir))
