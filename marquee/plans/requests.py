@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marquee.operators.movies import actor_credits
 from marquee.operators.relational import dedup_rows, group_totals, ordering, top_k_per_group, total_ordering
 from marquee.plans.movie_reports import GENRE_SEARCH_COLUMNS
+from marquee.session import ensure_checkpoint_dir
 
 # The jobs that take a row count under the key "top".
 TOP_N_JOBS = ["top_grossing_movies", "most_voted_movies", "top_directors", "top_actors"]
@@ -120,49 +121,58 @@ def request_validation_summary(requests: DataFrame) -> DataFrame:
     )
 
 
-def _substrings_of_lengths(text: Column, lengths: Column) -> Column:
-    """Every substring of ``text`` whose length is in ``lengths``."""
-    return F.flatten(
-        F.transform(
-            F.filter(lengths, lambda n: n <= F.length(text)),
-            lambda n: F.transform(
-                F.sequence(F.lit(1), F.length(text) - n + F.lit(1)),
-                lambda i: F.substring(text, i, n),
-            ),
-        )
-    )
+# Length of the text pieces that index genre-list texts for substring search.
+GRAM = 3
 
 
 def genre_matches(genre_lists: DataFrame, genres: DataFrame) -> DataFrame:
     """Pairs (genres, genre) where the list text contains the searched text.
 
-    A substring test cannot be an equi-join directly, so each distinct list
-    text is cut into its substrings of the searched lengths, which then join
-    the searched texts on equality. Work grows with the number of distinct list
-    texts, never with (lists x searches).
+    A substring test is not an equi-join, so it is made one exactly: every
+    distinct list text is cut into its pieces of 1 to ``GRAM`` characters, and
+    each searched text is keyed by its first ``GRAM`` characters (or by itself
+    when shorter; the empty text by the empty piece every list carries). A
+    list containing a search contains its key, so joining pieces to keys on
+    equality finds every match; ``contains`` then confirms the candidates.
+    Work grows with the total length of the distinct list texts, never with
+    lists times searches.
     """
-    # The distinct lengths searched for: at most the longest searched text's
-    # length, so a tiny list fetched once and used as a literal.
-    found = genres.select(F.sort_array(F.collect_set(F.length("genre")))).first()[0] or []
-    lengths = F.array(*[F.lit(n) for n in found if n > 0]).cast("array<int>")
-    pieces = genre_lists.select(
-        "genres", F.explode(F.array_distinct(_substrings_of_lengths(F.col("genres"), lengths))).alias("genre")
+    text = F.col("genres")
+    pieces = (
+        genre_lists.select("genres", F.explode(F.sequence(F.lit(1), F.lit(GRAM))).alias("n"))
+        .where(F.col("n") <= F.length(text))
+        .select(
+            "genres",
+            F.col("n"),
+            F.explode(F.sequence(F.lit(1), F.length(text) - F.col("n") + F.lit(1))).alias("i"),
+        )
+        .select("genres", F.substring(text, F.col("i"), F.col("n")).alias("key"))
+    )
+    empty = genre_lists.select("genres", F.lit("").alias("key"))
+    keys = genres.select(
+        "genre",
+        F.when(F.length("genre") <= F.lit(GRAM), F.col("genre"))
+        .otherwise(F.substring("genre", 1, GRAM))
+        .alias("key"),
     )
-    empty = genre_lists.select("genres", F.lit("").alias("genre"))
-    return pieces.unionByName(empty).join(genres, "genre").select("genres", "genre").distinct()
+    candidates = pieces.unionByName(empty).join(keys, "key")
+    return candidates.where(F.col("genres").contains(F.col("genre"))).select("genres", "genre").distinct()
 
 
 def genre_search_requests(requests: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
     """For every valid genre search: the first ``n`` (20) matching distinct
     movie rows by the six report columns, with a 1-based rank."""
-    valid = validate_requests(requests).where(
-        F.col("valid") & (F.col("job_name") == F.lit("movies_by_genre"))
-    ).select("request_id", "genre")
+    return _genre_search_answers(validate_requests(requests), movies, n)
+
+
+def _genre_search_answers(validated: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
+    valid = validated.where(F.col("valid") & (F.col("job_name") == F.lit("movies_by_genre"))).select(
+        "request_id", "genre"
+    )
     searched = valid.select("genre").distinct()
     rows = dedup_rows(movies).where(F.col("genres").isNotNull()).select(*GENRE_SEARCH_COLUMNS)
     lists = rows.select("genres").distinct()
-    matches = genre_matches(lists, searched)
-    hits = rows.join(matches, "genres")
+    hits = rows.join(genre_matches(lists, searched), "genres")
     ranked = top_k_per_group(hits, "genre", total_ordering(GENRE_SEARCH_COLUMNS, []), n)
     return valid.join(ranked, "genre").select("request_id", "rank", *GENRE_SEARCH_COLUMNS)
 
@@ -174,18 +184,25 @@ def director_actor_requests(requests: DataFrame, movies: DataFrame) -> DataFrame
     Each distinct director is ranked once, however many requests name it; the
     ranking keeps only as many actors as the largest request for it wants.
     """
-    valid = validate_requests(requests).where(
-        F.col("valid") & (F.col("job_name") == F.lit("top_actors_for_director"))
-    ).select("request_id", F.col("director").alias("director_name"), "top_n")
-    wanted = valid.groupBy("director_name").agg(F.max("top_n").alias("max_n"))
-    rows = dedup_rows(movies).join(wanted.select("director_name"), "director_name", "left_semi")
+    return _director_answers(validate_requests(requests), movies)
+
+
+def _director_answers(validated: DataFrame, movies: DataFrame, largest: int | None = None) -> DataFrame:
+    valid = validated.where(F.col("valid") & (F.col("job_name") == F.lit("top_actors_for_director"))).select(
+        "request_id", F.col("director").alias("director_name"), "top_n"
+    )
+    wanted = valid.select("director_name").distinct()
+    rows = dedup_rows(movies).join(wanted, "director_name", "left_semi")
     credits = actor_credits(rows, keep=["director_name"])
     totals = group_totals(credits, ["director_name", "actor_name"], "gross", "actor_name", "gross", "qtd_movies")
     # The largest count asked for, as a literal: Spark then limits each
     # director's ranking before the shuffle, so a director with a huge cast
     # never sends all of its actors to one task.
-    largest = wanted.agg(F.max("max_n")).first()[0] or 0
-    ranked = top_k_per_group(totals, "director_name", ordering([("gross", "desc"), ("actor_name", "asc")]), largest)
+    if largest is None:
+        largest = valid.agg(F.max("top_n")).first()[0]
+    ranked = top_k_per_group(
+        totals, "director_name", ordering([("gross", "desc"), ("actor_name", "asc")]), largest or 0
+    )
     return (
         valid.join(ranked, "director_name")
         .where(F.col("rank") <= F.col("top_n"))
@@ -309,7 +326,14 @@ def answer_report_requests(
     from marquee.plans import movie_reports as mr
     from marquee.operators.relational import ordering as order_of
 
-    valid = validate_requests(requests).where(F.col("valid"))
+    spark = requests.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Validated requests feed every branch below, so they are saved once.
+    validated = validate_requests(requests).checkpoint()
+    valid = validated.where(F.col("valid"))
+    # One small aggregate gives every job's largest requested count (one row
+    # per job name).
+    largest = {r["job_name"]: r["largest"] for r in valid.groupBy("job_name").agg(F.max("top_n").alias("largest")).collect()}
     answers: list[DataFrame] = []
     ranked_reports = {
         "top_grossing_movies": (mr.top_grossing_movies, total_ordering(mr.TOP_GROSSING_COLUMNS, [("gross", "desc")])),
@@ -321,19 +345,22 @@ def answer_report_requests(
         "top_actors": (mr.top_actors, order_of([("gross", "desc"), ("actor_name", "asc")])),
     }
     for job, (report, order) in ranked_reports.items():
-        wanted = valid.where(F.col("job_name") == F.lit(job)).select("request_id", "top_n")
-        largest = wanted.agg(F.max("top_n")).first()[0]
-        if largest is None or largest < 1:
+        n = largest.get(job)
+        if n is None or n < 1:
             continue
-        answers.append(_prefix_answers(wanted, _ranked_json(report(movies, largest), order), job))
+        wanted = valid.where(F.col("job_name") == F.lit(job)).select("request_id", "top_n")
+        # Each report is computed once, up to the largest count asked of it.
+        ranked = _ranked_json(report(movies, n), order).checkpoint()
+        answers.append(_prefix_answers(wanted, ranked, job))
 
-    if valid.where(F.col("job_name") == F.lit("genre_list")).limit(1).count():
+    if "genre_list" in largest:
         wanted = valid.where(F.col("job_name") == F.lit("genre_list")).select(
             "request_id", F.lit(MAX_INT).alias("top_n")
         )
-        answers.append(_prefix_answers(wanted, _ranked_json(mr.genre_list(movies), [F.col("genre").asc()]), "genre_list"))
+        ranked = _ranked_json(mr.genre_list(movies), [F.col("genre").asc()]).checkpoint()
+        answers.append(_prefix_answers(wanted, ranked, "genre_list"))
 
-    search = genre_search_requests(requests, movies)
+    search = _genre_search_answers(validated, movies)
     answers.append(
         search.select(
             "request_id",
@@ -342,7 +369,7 @@ def answer_report_requests(
             F.to_json(F.struct(*GENRE_SEARCH_COLUMNS)).alias("json"),
         )
     )
-    director = director_actor_requests(requests, movies)
+    director = _director_answers(validated, movies, largest.get("top_actors_for_director") or 0)
     answers.append(
         director.select(
             "request_id",
