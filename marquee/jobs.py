@@ -59,9 +59,25 @@ def _director_or_busiest(movies: DataFrame, director: str | None) -> str:
     return found if found is not None else ""
 
 
-def top_grossing_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The n movies with the highest gross (distinct title/year/gross/link)."""
-    return mr.top_grossing_movies(readers.movie_metadata(spark, data_dir), n)
+def top_grossing_movies(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10,
+    url: str | None = None,
+    table: str = "topFilme",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The n movies with the highest gross (distinct title/year/gross/link),
+    also written over database table ``table`` (an embedded database under
+    the work folder when no ``url`` is given, in local mode)."""
+    from marquee.session import ensure_checkpoint_dir
+    from marquee.sources.sinks import write_jdbc
+
+    ensure_checkpoint_dir(spark)
+    # Saved once so the exported rows and the returned rows are one result.
+    top = mr.top_grossing_movies(readers.movie_metadata(spark, data_dir), n).checkpoint()
+    write_jdbc(top, url or derby_url(spark), table, properties)
+    return top
 
 
 def most_voted_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
