@@ -29,7 +29,7 @@ def graph_of(rows):
     return nodes, adj
 
 
-def components_reference(nodes, adj):
+def components_brute_force(nodes, adj):
     comp = {}
     for start in sorted(nodes):
         if start in comp:
@@ -45,7 +45,7 @@ def components_reference(nodes, adj):
     return comp
 
 
-def distances_reference(adj, source, nodes):
+def distances_brute_force(adj, source, nodes):
     if source not in nodes:
         return {}
     dist, queue = {source: 0}, deque([source])
@@ -73,7 +73,7 @@ def cast_movies(spark):
 
 def test_components_small(cast_movies):
     rows = cast_movies.collect()
-    expected = components_reference(*graph_of(rows))
+    expected = components_brute_force(*graph_of(rows))
     got = {r["actor_name"]: r["component"] for r in cg.actor_collaboration_components(cast_movies).collect()}
     assert got == expected
     assert got["lone"] == "lone" and got["f"] == "a" and got["y"] == "A"
@@ -83,7 +83,7 @@ def test_distances_small(cast_movies):
     nodes, adj = graph_of(cast_movies.collect())
     for source in ["a", "x", "lone", "missing"]:
         got = {r["actor_name"]: r["hops"] for r in cg.actor_collaboration_distance(cast_movies, source).collect()}
-        assert got == distances_reference(adj, source, nodes)
+        assert got == distances_brute_force(adj, source, nodes)
 
 
 def test_graph_on_generated_tables(spark, data_root):
@@ -91,10 +91,10 @@ def test_graph_on_generated_tables(spark, data_root):
     rows = movies.select(*ACTOR_COLUMNS).collect()
     nodes, adj = graph_of(rows)
     got = {r["actor_name"]: r["component"] for r in cg.actor_collaboration_components(movies).collect()}
-    assert got == components_reference(nodes, adj)
+    assert got == components_brute_force(nodes, adj)
     source = cg.busiest_actor(movies)
     got = {r["actor_name"]: r["hops"] for r in cg.actor_collaboration_distance(movies, source).collect()}
-    assert got == distances_reference(adj, source, nodes)
+    assert got == distances_brute_force(adj, source, nodes)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

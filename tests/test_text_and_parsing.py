@@ -17,7 +17,7 @@ from marquee.schemas import MOVIE_FIELDS, MOVIE_HEADER, MOVIE_LINE_SCHEMA, TEXT_
 from marquee.sources import landed_lines as ll
 
 
-def java_split_reference(text: str, sep: str) -> list[str]:
+def java_split_brute_force(text: str, sep: str) -> list[str]:
     """Java's String.split with a literal one-character separator."""
     if text == "":
         return [""]
@@ -32,7 +32,7 @@ def test_java_split_on_every_short_string(spark):
     df = spark.createDataFrame([(s,) for s in strings], "v string")
     got = {r["v"]: r["t"] for r in df.select("v", java_split("v", "|").alias("t")).collect()}
     for s in strings:
-        assert got[s] == java_split_reference(s, "|"), s
+        assert got[s] == java_split_brute_force(s, "|"), s
 
 
 def test_java_split_of_null_is_null(spark):
@@ -54,7 +54,7 @@ def lines(spark):
 def test_word_count_matches_brute_force(lines):
     expected: dict[str, int] = {}
     for v in LINES:
-        for w in java_split_reference(v, " "):
+        for w in java_split_brute_force(v, " "):
             expected[w] = expected.get(w, 0) + 1
     got = {r["word"]: r["word_count"] for r in tr.word_count(lines).collect()}
     assert got == expected
@@ -64,7 +64,7 @@ def test_word_count_matches_brute_force(lines):
 def test_tokenize_words_positions(lines):
     got = sorted((r["line_id"], r["position"], r["word"]) for r in tr.tokenize_words(lines).collect())
     expected = sorted(
-        (i + 1, p + 1, w) for i, v in enumerate(LINES) for p, w in enumerate(java_split_reference(v, " "))
+        (i + 1, p + 1, w) for i, v in enumerate(LINES) for p, w in enumerate(java_split_brute_force(v, " "))
     )
     assert got == expected
 
@@ -97,12 +97,12 @@ DEC_RE = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 RANGES = {T.LongType: (-(2**63), 2**63 - 1), T.IntegerType: (-(2**31), 2**31 - 1)}
 
 
-def parse_reference(value: str):
+def parse_brute_force(value: str):
     """Fields split at commas outside double quotes, quotes removed."""
     return next(csv.reader(io.StringIO(value)))
 
 
-def typed_reference(text, data_type):
+def typed_brute_force(text, data_type):
     if text is None or text == "":
         return None
     if isinstance(data_type, (T.LongType, T.IntegerType)):
@@ -116,13 +116,13 @@ def typed_reference(text, data_type):
     return text
 
 
-def reason_reference(value: str):
-    fields = parse_reference(value)
+def reason_brute_force(value: str):
+    fields = parse_brute_force(value)
     if len(fields) != 28:
         return "field_count"
     for text, (_, t) in zip(fields, MOVIE_FIELDS):
         if isinstance(t, (T.LongType, T.IntegerType, T.FloatType)) and text != "":
-            if typed_reference(text, t) is None:
+            if typed_brute_force(text, t) is None:
                 return "bad_number"
     return None
 
@@ -180,9 +180,9 @@ def test_parsed_rows_match_brute_force(landed):
     for i, v in enumerate(VALUES):
         if i == 0 or v == "":
             continue
-        fields = parse_reference(v)
+        fields = parse_brute_force(v)
         fields = (fields + [None] * 28)[:28]
-        row = [typed_reference(f, t) for f, (_, t) in zip(fields, MOVIE_FIELDS)]
+        row = [typed_brute_force(f, t) for f, (_, t) in zip(fields, MOVIE_FIELDS)]
         expected.append(tuple([100 + i] + row))
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
@@ -196,9 +196,9 @@ def test_parsed_rows_match_brute_force(landed):
 def test_malformed_lines_match_brute_force(landed):
     got = {r["line_id"]: r["reason"] for r in ll.malformed_lines(landed).collect()}
     expected = {
-        100 + i: reason_reference(v)
+        100 + i: reason_brute_force(v)
         for i, v in enumerate(VALUES)
-        if i > 0 and v != "" and reason_reference(v) is not None
+        if i > 0 and v != "" and reason_brute_force(v) is not None
     }
     assert got == expected
     assert got[100 + VALUES.index(_with(8, "12.5"))] == "bad_number"
@@ -211,5 +211,5 @@ def test_file_summary(landed):
     assert row["blank_lines"] == 1
     assert row["header_ok"] is True
     assert row["lag_seconds"] == 90
-    bad = sum(1 for i, v in enumerate(VALUES) if i > 0 and v != "" and reason_reference(v))
+    bad = sum(1 for i, v in enumerate(VALUES) if i > 0 and v != "" and reason_brute_force(v))
     assert row["malformed_lines"] == bad
