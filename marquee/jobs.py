@@ -426,3 +426,18 @@ def gross_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_from_keywords_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres predicted from plot keywords for every distinct movie row."""
     return ml.genre_from_keywords_model(readers.movie_metadata(spark, data_dir))
+
+
+def actor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actor names equal after trimming and case folding, with their spellings."""
+    return dq.actor_name_variants(readers.movie_metadata(spark, data_dir))
+
+
+def genre_token_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre tokens equal after trimming and case folding, with their spellings."""
+    return dq.genre_token_variants(readers.movie_metadata(spark, data_dir))
+
+
+def client_age_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's age read as a number, with the issue found in its text."""
+    return dq.client_age_quality(readers.client_registry(spark, data_dir))

@@ -8,9 +8,10 @@ rows by the reports).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.movies import actor_credits, explode_genres
 from marquee.operators.relational import dedup_rows
 from marquee.schemas import MOVIE_COLUMNS
 from marquee.sources.sinks import to_json_rows
@@ -111,3 +112,104 @@ FROM (SELECT DISTINCT * FROM movie_metadata WHERE movie_imdb_link IS NOT NULL)
 GROUP BY movie_imdb_link
 HAVING count(*) > 1
 """
+
+
+def _name_key(col: str) -> Column:
+    """A name with surrounding spaces removed and letters lower-cased."""
+    return F.lower(F.trim(F.col(col), F.lit(" ")))
+
+
+def _variants(spellings: DataFrame, value: str, key: str, weight: str) -> DataFrame:
+    """Rows of ``spellings`` (value, weight) whose key has several spellings.
+
+    Spellings per key are counted by a grouped count joined back, so no key's
+    spellings are gathered into one list.
+    """
+    keyed = spellings.withColumn(key, _name_key(value))
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("spellings"))
+    return (
+        keyed.join(counts.where(F.col("spellings") > 1), key)
+        .select(key, value, weight, "spellings")
+    )
+
+
+def actor_name_variants(movies: DataFrame) -> DataFrame:
+    """Actor names that become equal once surrounding spaces are removed and
+    letters lower-cased, one row per spelling with its credit count over the
+    distinct movie rows."""
+    credits = actor_credits(dedup_rows(movies)).where(F.col("actor_name").isNotNull())
+    spellings = credits.groupBy("actor_name").agg(F.count(F.lit(1)).alias("credits"))
+    return _variants(spellings, "actor_name", "name_key", "credits")
+
+
+ACTOR_NAME_VARIANTS_SQL = """
+WITH c AS (SELECT unnest([actor_1_name, actor_2_name, actor_3_name]) AS actor_name
+           FROM (SELECT DISTINCT * FROM movie_metadata)),
+s AS (SELECT actor_name, count(*) AS credits FROM c WHERE actor_name IS NOT NULL GROUP BY actor_name),
+k AS (SELECT lower(trim(actor_name, ' ')) AS name_key, actor_name, credits FROM s)
+SELECT name_key, actor_name, credits, count(*) OVER (PARTITION BY name_key) AS spellings FROM k
+QUALIFY count(*) OVER (PARTITION BY name_key) > 1
+"""
+
+
+def genre_token_variants(movies: DataFrame) -> DataFrame:
+    """Genre tokens that become equal once surrounding spaces are removed and
+    letters lower-cased, one row per spelling with the number of distinct
+    movie rows holding it."""
+    tokens = explode_genres(dedup_rows(movies), distinct_per_row=True)
+    spellings = tokens.groupBy("genre").agg(F.count(F.lit(1)).alias("movies"))
+    return _variants(spellings, "genre", "genre_key", "movies")
+
+
+GENRE_TOKEN_VARIANTS_SQL = """
+WITH t AS (SELECT DISTINCT m.rid, m.genre FROM (
+             SELECT row_number() OVER () AS rid,
+                    unnest(list_distinct(string_split(rtrim(genres, '|'), '|'))) AS genre
+             FROM (SELECT DISTINCT * FROM movie_metadata)
+             WHERE genres = '' OR rtrim(genres, '|') <> '') m),
+s AS (SELECT genre, count(*) AS movies FROM t GROUP BY genre),
+k AS (SELECT lower(trim(genre, ' ')) AS genre_key, genre, movies FROM s)
+SELECT genre_key, genre, movies, count(*) OVER (PARTITION BY genre_key) AS spellings FROM k
+QUALIFY count(*) OVER (PARTITION BY genre_key) > 1
+"""
+
+# Ages outside this range are not plausible for a client.
+MAX_AGE = 120
+
+
+def client_age_quality(clients: DataFrame) -> DataFrame:
+    """Each client row's age text read as a number where it can be, with the
+    issue found: 'ok', 'missing', 'padded' (spaces or leading zeros around a
+    valid age), 'out_of_range' (a whole number outside 0 to 120) or
+    'not_a_number'."""
+    text = F.col("idade")
+    trimmed = F.trim(text, F.lit(" "))
+    whole = trimmed.rlike(r"^-?[0-9]+$")
+    number = F.when(whole, trimmed.try_cast("bigint"))
+    in_range = number.between(0, MAX_AGE)
+    canonical = F.when(in_range, number.cast("string"))
+    issue = (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(~whole, F.lit("not_a_number"))
+        .when(~F.coalesce(in_range, F.lit(False)), F.lit("out_of_range"))
+        .when(text != canonical, F.lit("padded"))
+        .otherwise(F.lit("ok"))
+    )
+    return clients.select(
+        "idcli", "idade", F.when(in_range, number.cast("int")).alias("age"), issue.alias("issue")
+    )
+
+
+CLIENT_AGE_QUALITY_SQL = f"""
+WITH c AS (SELECT idcli, idade, trim(idade, ' ') AS t FROM client_registry),
+n AS (SELECT *, regexp_full_match(t, '-?[0-9]+') AS whole,
+             CASE WHEN regexp_full_match(t, '-?[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS num FROM c)
+SELECT idcli, idade,
+       CASE WHEN num BETWEEN 0 AND {MAX_AGE} THEN CAST(num AS INTEGER) END AS age,
+       CASE WHEN idade IS NULL THEN 'missing'
+            WHEN NOT whole THEN 'not_a_number'
+            WHEN NOT coalesce(num BETWEEN 0 AND {MAX_AGE}, false) THEN 'out_of_range'
+            WHEN idade <> CAST(num AS VARCHAR) THEN 'padded'
+            ELSE 'ok' END AS issue
+FROM n
+"""
