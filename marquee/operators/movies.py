@@ -18,8 +18,8 @@ def actor_credits(movies: DataFrame, keep: list[str] | None = None) -> DataFrame
     """Three credit rows per movie row, one per cast slot.
 
     Output: the ``keep`` columns, ``slot`` (1, 2, 3), ``actor_name`` (null
-    names kept) and ``gross`` with null read as 0. One ``Expand`` pass over the
-    input replaces three scans and a union; a name in two slots of one row is
+    names kept) and ``gross`` with null read as 0. One ``stack`` generator pass
+    over the input replaces three scans and a union; a name in two slots of one row is
     credited twice and the gross is not divided.
     """
     keep = list(keep or [])

@@ -124,6 +124,10 @@ def top_k_per_group(
     )
 
 
-def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
-    """Positional union that keeps duplicates."""
-    return reduce(DataFrame.union, list(dfs))
+def union_all(*dfs: DataFrame | Iterable[DataFrame]) -> DataFrame:
+    """Positional union that keeps duplicates.
+
+    Takes DataFrames as arguments, or one iterable of them.
+    """
+    frames = list(dfs[0]) if len(dfs) == 1 and not isinstance(dfs[0], DataFrame) else list(dfs)
+    return reduce(DataFrame.union, frames)
