@@ -92,15 +92,60 @@ def total_ordering(columns: Sequence[str], spec: Sequence[tuple[str, str]]) -> l
     return ordering(list(spec) + [(c, "asc") for c in columns if c not in named])
 
 
+# Largest n answered by Spark's in-memory top-k. Its final task merges the
+# best n rows of every input partition, so beyond this n the rows are ranked
+# by a distributed sort instead.
+TOP_K_IN_MEMORY = 10_000
+
+# monotonically_increasing_id keeps the partition index above these bits.
+_ROW_BITS = 33
+
+
+def rank_rows(df: DataFrame, order: Sequence[Column], rank_alias: str = "rank") -> DataFrame:
+    """Every row with its 1-based position in ``order``, computed without
+    moving all rows to one task.
+
+    The rows are range-partitioned and sorted, each tagged with its partition
+    and place in it, and saved with ``checkpoint()`` so the numbering is fixed
+    even if a task is retried. Per-partition row counts (one row per
+    partition) turn into offsets that are broadcast back.
+    """
+    from marquee.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_rid"), _ROW_BITS)
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the sorted rows: a bounded broadcast.
+    ranked = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    position = F.col("_offset") + F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1)
+    return ranked.select(position.alias(rank_alias), *[F.col(c) for c in df.columns])
+
+
+def top_k_ranked(df: DataFrame, order: Sequence[Column], n: int, rank_alias: str = "rank") -> DataFrame:
+    """The first ``n`` rows of a sort with their 1-based rank."""
+    check_n(n)
+    if n <= TOP_K_IN_MEMORY:
+        top = df.orderBy(*order).limit(n)
+        # At most n rows, so a window over all of them is bounded.
+        return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_alias), *df.columns)
+    return rank_rows(df, order, rank_alias).where(F.col(rank_alias) <= F.lit(n))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows of a sort.
 
-    ``orderBy`` followed directly by ``limit`` is planned as
-    ``TakeOrderedAndProject``: every partition keeps only its best ``n`` rows,
-    so the single final task sees at most ``n`` rows per input partition.
+    For n up to ``TOP_K_IN_MEMORY``, ``orderBy`` directly followed by
+    ``limit`` is planned as ``TakeOrderedAndProject``: every partition keeps
+    only its best ``n`` rows. Larger n goes through :func:`rank_rows`.
     """
     check_n(n)
-    return df.orderBy(*order).limit(n)
+    if n <= TOP_K_IN_MEMORY:
+        return df.orderBy(*order).limit(n)
+    ranked = rank_rows(df, order, "_rank").where(F.col("_rank") <= F.lit(n))
+    return ranked.sortWithinPartitions("_rank").drop("_rank")
 
 
 def top_k_per_group(

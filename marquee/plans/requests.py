@@ -17,8 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.movies import actor_credits
-from marquee.operators.relational import dedup_rows, group_totals, ordering, top_k_per_group, total_ordering
+from marquee.operators.movies import actor_credits, explode_genres
+from marquee.operators.relational import (
+    dedup_rows,
+    distinct_values,
+    group_totals,
+    ordering,
+    rank_rows,
+    top_k_per_group,
+    top_k_ranked,
+    total_ordering,
+)
 from marquee.plans.movie_reports import GENRE_SEARCH_COLUMNS
 from marquee.session import ensure_checkpoint_dir
 
@@ -285,14 +294,9 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, actor_name, gross, qtd_movies
 ANSWER_BUCKET = 1000
 
 
-def _ranked_json(report: DataFrame, order: list[Column]) -> DataFrame:
-    """(rank, json) of a report already limited to the rows any request wants."""
-    from pyspark.sql import Window
-
-    return report.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
-        F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("json"),
-    )
+def _ranked_json(ranked: DataFrame, columns: list[str]) -> DataFrame:
+    """(rank, json) of ranked report rows."""
+    return ranked.select("rank", F.to_json(F.struct(*[F.col(c) for c in columns])).alias("json"))
 
 
 def _prefix_answers(wanted: DataFrame, ranked: DataFrame, job: str) -> DataFrame:
@@ -335,29 +339,38 @@ def answer_report_requests(
     # per job name).
     largest = {r["job_name"]: r["largest"] for r in valid.groupBy("job_name").agg(F.max("top_n").alias("largest")).collect()}
     answers: list[DataFrame] = []
+    # Each ranked job: its full result relation and its total order.
     ranked_reports = {
-        "top_grossing_movies": (mr.top_grossing_movies, total_ordering(mr.TOP_GROSSING_COLUMNS, [("gross", "desc")])),
+        "top_grossing_movies": (
+            lambda: distinct_values(movies, mr.TOP_GROSSING_COLUMNS),
+            total_ordering(mr.TOP_GROSSING_COLUMNS, [("gross", "desc")]),
+        ),
         "most_voted_movies": (
-            mr.most_voted_movies,
+            lambda: distinct_values(movies, mr.MOST_VOTED_COLUMNS),
             total_ordering(mr.MOST_VOTED_COLUMNS, [("num_voted_users", "desc")]),
         ),
-        "top_directors": (mr.top_directors, order_of([("gross_total", "desc"), ("director_name", "asc")])),
-        "top_actors": (mr.top_actors, order_of([("gross", "desc"), ("actor_name", "asc")])),
+        "top_directors": (
+            lambda: mr.director_totals(movies),
+            order_of([("gross_total", "desc"), ("director_name", "asc")]),
+        ),
+        "top_actors": (lambda: mr.actor_totals(movies), order_of([("gross", "desc"), ("actor_name", "asc")])),
     }
-    for job, (report, order) in ranked_reports.items():
+    for job, (relation, order) in ranked_reports.items():
         n = largest.get(job)
         if n is None or n < 1:
             continue
         wanted = valid.where(F.col("job_name") == F.lit(job)).select("request_id", "top_n")
-        # Each report is computed once, up to the largest count asked of it.
-        ranked = _ranked_json(report(movies, n), order).checkpoint()
+        rows = relation()
+        # Each report is ranked once, up to the largest count asked of it.
+        ranked = _ranked_json(top_k_ranked(rows, order, n), rows.columns).checkpoint()
         answers.append(_prefix_answers(wanted, ranked, job))
 
     if "genre_list" in largest:
         wanted = valid.where(F.col("job_name") == F.lit("genre_list")).select(
             "request_id", F.lit(MAX_INT).alias("top_n")
         )
-        ranked = _ranked_json(mr.genre_list(movies), [F.col("genre").asc()]).checkpoint()
+        genres = explode_genres(movies).distinct()
+        ranked = _ranked_json(rank_rows(genres, [F.col("genre").asc()]), ["genre"]).checkpoint()
         answers.append(_prefix_answers(wanted, ranked, "genre_list"))
 
     search = _genre_search_answers(validated, movies)

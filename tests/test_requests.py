@@ -78,7 +78,11 @@ def small(spark, data_root):
     )
 
 
-def test_answers_match_each_report_run_alone(small):
+@pytest.mark.parametrize("in_memory_limit", [10_000, 2])
+def test_answers_match_each_report_run_alone(small, monkeypatch, in_memory_limit):
+    from marquee.operators import relational
+
+    monkeypatch.setattr(relational, "TOP_K_IN_MEMORY", in_memory_limit)
     requests, movies, clients = small
     answers = rq.answer_report_requests(requests, movies, clients)
     got: dict[int, list] = {}
