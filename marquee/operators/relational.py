@@ -148,6 +148,41 @@ def top_k(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return ranked.sortWithinPartitions("_rank").drop("_rank")
 
 
+def rank_rows_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_alias: str = "rank"
+) -> DataFrame:
+    """Every row with its 1-based position in ``order`` within its group,
+    without holding any group in one task.
+
+    Rows are range-sorted by (group, order), so a large group spans several
+    partitions. Each row's place in its partition is fixed by a checkpoint;
+    grouped counts per (partition, group) give every group's rows in earlier
+    partitions and its first place in this one.
+    """
+    from marquee.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(g).asc() for g in group]
+    tagged = df.orderBy(*keys, *order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_rid"), _ROW_BITS)
+    place = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    spans = tagged.groupBy(*group, part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first")
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+        F.col("_part").alias("_opart"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    # Null groups are groups too, so the keys are matched null-safely.
+    matches = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    joined = tagged.join(offsets, reduce(lambda a, b: a & b, matches, part == F.col("_opart")))
+    position = F.col("_offset") + place - F.col("_first") + F.lit(1)
+    return joined.select(*[F.col(c) for c in df.columns], position.alias(rank_alias))
+
+
 def top_k_per_group(
     df: DataFrame,
     group: str | Sequence[str],
@@ -159,10 +194,14 @@ def top_k_per_group(
 
     A ``row_number`` filter lets Spark insert a partial ``WindowGroupLimit``
     before the shuffle, so a huge group ships at most ``n`` rows per input
-    partition instead of all of its rows.
+    partition instead of all of its rows. For n above ``TOP_K_IN_MEMORY``,
+    ranks come from :func:`rank_rows_per_group` instead.
     """
     check_n(n)
     groups = [group] if isinstance(group, str) else list(group)
+    if n > TOP_K_IN_MEMORY:
+        ranked = rank_rows_per_group(df, groups, order, rank_alias)
+        return ranked.where(F.col(rank_alias) <= F.lit(n))
     window = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_alias, F.row_number().over(window)).where(
         F.col(rank_alias) <= F.lit(n)

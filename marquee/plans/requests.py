@@ -318,7 +318,7 @@ def _prefix_answers(wanted: DataFrame, ranked: DataFrame, job: str) -> DataFrame
 
 
 def answer_report_requests(
-    requests: DataFrame, movies: DataFrame, clients: DataFrame, client_buckets: int = 64
+    requests: DataFrame, movies: DataFrame, clients: DataFrame, client_buckets: int | None = None
 ) -> DataFrame:
     """Run every valid request against the movie or client table at once.
 
@@ -393,8 +393,10 @@ def answer_report_requests(
     )
 
     # Every export request returns all client rows. Rows are spread over
-    # client_buckets buckets and each request joins every bucket, so the
-    # copies are made in parallel by bucket rather than by one task.
+    # client_buckets buckets (by default one per core of the session) and each
+    # request joins every bucket, so the copies are made in parallel.
+    if client_buckets is None:
+        client_buckets = max(64, spark.sparkContext.defaultParallelism)
     exports = valid.where(F.col("job_name") == F.lit("export_client_cities")).select(
         "request_id", F.explode(F.sequence(F.lit(0), F.lit(client_buckets - 1))).alias("bucket")
     )
