@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.movies import explode_genres as explode_genre_tokens
+from marquee.operators.relational import dedup_rows
 from marquee.plans import approximate as ap
 from marquee.plans import client_reports as cr
 from marquee.plans import collaboration as cg
@@ -22,9 +24,10 @@ from marquee.plans import models as ml
 from marquee.plans import movie_reports as mr
 from marquee.plans import requests as rq
 from marquee.plans import text_reports as tr
-from marquee.session import fresh_dir, local_path
+from marquee.session import ensure_checkpoint_dir, fresh_dir, local_path
 from marquee.sources import landed_lines as ll
 from marquee.sources import readers
+from marquee.sources.sinks import read_table, replace_table, write_jdbc
 
 
 def busiest_director(movies: DataFrame) -> str | None:
@@ -70,9 +73,6 @@ def top_grossing_movies(
     """The n movies with the highest gross (distinct title/year/gross/link),
     also written over database table ``table`` (an embedded database under
     the work folder when no ``url`` is given, in local mode)."""
-    from marquee.session import ensure_checkpoint_dir
-    from marquee.sources.sinks import write_jdbc
-
     ensure_checkpoint_dir(spark)
     # Saved once so the exported rows and the returned rows are one result.
     top = mr.top_grossing_movies(readers.movie_metadata(spark, data_dir), n).checkpoint()
@@ -130,16 +130,12 @@ def actor_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie table without exact duplicate rows."""
-    from marquee.operators.relational import dedup_rows
-
     return dedup_rows(readers.movie_metadata(spark, data_dir))
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per genre token of every movie row."""
-    from marquee.operators.movies import explode_genres as explode
-
-    return explode(readers.movie_metadata(spark, data_dir), keep=["movie_imdb_link", "movie_title"])
+    return explode_genre_tokens(readers.movie_metadata(spark, data_dir), keep=["movie_imdb_link", "movie_title"])
 
 
 def movies_matching_genre(spark: SparkSession, data_dir: str, genre: str = "Music") -> DataFrame:
@@ -320,8 +316,6 @@ def movie_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_movie_table(spark: SparkSession, data_dir: str, table: str = "movies") -> DataFrame:
     """Replace the catalog table of movies with every landed file; read it back."""
-    from marquee.sources.sinks import read_table, replace_table
-
     replace_table(ll.parse_movie_lines(readers.movie_csv_lines(spark, data_dir)), table)
     return read_table(spark, table)
 

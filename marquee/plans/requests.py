@@ -14,6 +14,8 @@ nothing loops over requests on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ from marquee.operators.relational import (
     top_k_ranked,
     total_ordering,
 )
+from marquee.plans import movie_reports as mr
 from marquee.plans.movie_reports import GENRE_SEARCH_COLUMNS
 from marquee.session import ensure_checkpoint_dir
+from marquee.sources.sinks import query_view
 
 # The jobs that take a row count under the key "top".
 TOP_N_JOBS = ["top_grossing_movies", "most_voted_movies", "top_directors", "top_actors"]
@@ -327,9 +331,6 @@ def answer_report_requests(
     object, null fields left out). Requests of one job share one ranked
     result, computed once up to the largest count any of them asks for.
     """
-    from marquee.plans import movie_reports as mr
-    from marquee.operators.relational import ordering as order_of
-
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
     # Validated requests feed every branch below, so they are saved once.
@@ -351,9 +352,9 @@ def answer_report_requests(
         ),
         "top_directors": (
             lambda: mr.director_totals(movies),
-            order_of([("gross_total", "desc"), ("director_name", "asc")]),
+            ordering([("gross_total", "desc"), ("director_name", "asc")]),
         ),
-        "top_actors": (lambda: mr.actor_totals(movies), order_of([("gross", "desc"), ("actor_name", "asc")])),
+        "top_actors": (lambda: mr.actor_totals(movies), ordering([("gross", "desc"), ("actor_name", "asc")])),
     }
     for job, (relation, order) in ranked_reports.items():
         n = largest.get(job)
@@ -412,8 +413,6 @@ def answer_report_requests(
             "json",
         )
     )
-    from functools import reduce
-
     return reduce(DataFrame.unionByName, answers)
 
 
@@ -421,8 +420,6 @@ def movie_sql_view(movies: DataFrame, sql: str, args: dict | None = None, view:
     """Register the distinct movie rows as temporary view ``view`` and run the
     caller's parameterised query over it (``:name`` markers bound from
     ``args`` as literals, never pasted into the text)."""
-    from marquee.sources.sinks import query_view
-
     return query_view(dedup_rows(movies), view, sql, args)
 
 
