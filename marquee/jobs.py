@@ -435,3 +435,8 @@ def genre_token_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_age_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's age read as a number, with the issue found in its text."""
     return dq.client_age_quality(readers.client_registry(spark, data_dir))
+
+
+def actor_totals_by_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actor totals with spelling variants of a name counted together."""
+    return dq.actor_totals_by_name_key(readers.movie_metadata(spark, data_dir))

@@ -213,3 +213,36 @@ SELECT idcli, idade,
             ELSE 'ok' END AS issue
 FROM n
 """
+
+
+def actor_totals_by_name_key(movies: DataFrame) -> DataFrame:
+    """Actor totals with spelling variants counted together.
+
+    Names are keyed with surrounding spaces removed and letters lower-cased;
+    null names form one group. Per key: the spelling with the most credits
+    (ties: the smallest) as actor_name, the credited gross (null read as 0),
+    the credits with a name, and the number of spellings.
+    """
+    credits = actor_credits(dedup_rows(movies))
+    spellings = credits.groupBy("actor_name").agg(
+        F.sum("gross").alias("gross"), F.count("actor_name").alias("credits")
+    )
+    keyed = spellings.withColumn("name_key", _name_key("actor_name"))
+    return keyed.groupBy("name_key").agg(
+        F.min_by("actor_name", F.struct(-F.col("credits"), F.col("actor_name"))).alias("actor_name"),
+        F.sum("gross").alias("gross"),
+        F.sum("credits").alias("qtd_movies"),
+        F.count("actor_name").alias("spellings"),
+    )
+
+
+ACTOR_TOTALS_BY_NAME_KEY_SQL = """
+WITH c AS (SELECT unnest([actor_1_name, actor_2_name, actor_3_name]) AS actor_name, coalesce(gross, 0) AS g
+           FROM (SELECT DISTINCT * FROM movie_metadata)),
+s AS (SELECT actor_name, sum(g) AS gross, count(actor_name) AS credits FROM c GROUP BY actor_name)
+SELECT lower(trim(actor_name, ' ')) AS name_key,
+       arg_min(actor_name, struct_pack(a := -credits, b := actor_name)) AS actor_name,
+       CAST(sum(gross) AS BIGINT) AS gross, CAST(sum(credits) AS BIGINT) AS qtd_movies,
+       count(actor_name) AS spellings
+FROM s GROUP BY lower(trim(actor_name, ' '))
+"""
