@@ -1,0 +1 @@
+"""Column expressions: Java-style splitting and strict parsing of text fields."""

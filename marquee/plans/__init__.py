@@ -1,0 +1 @@
+"""The reports, each a function from input DataFrames to a result DataFrame."""

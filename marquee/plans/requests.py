@@ -338,7 +338,8 @@ def answer_report_requests(
     valid = validated.where(F.col("valid"))
     # One small aggregate gives every job's largest requested count (one row
     # per job name).
-    largest = {r["job_name"]: r["largest"] for r in valid.groupBy("job_name").agg(F.max("top_n").alias("largest")).collect()}
+    per_job = valid.groupBy("job_name").agg(F.max("top_n").alias("largest"))
+    largest = {r["job_name"]: r["largest"] for r in per_job.collect()}
     answers: list[DataFrame] = []
     # Each ranked job: its full result relation and its total order.
     ranked_reports = {

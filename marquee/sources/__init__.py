@@ -1,0 +1 @@
+"""Readers of the movie, client, text and request inputs, and result sinks."""
