@@ -1,7 +1,7 @@
 """Learned estimates: box-office gross, and genres from plot keywords.
 
 Both models train and score on Spark over the distinct movie rows. The gross
-model is a Spark ML pipeline (log-scale linear regression). The genre model is
+model is a Spark ML linear regression on the log scale. The genre model is
 a naive Bayes classifier per genre whose counts are plain grouped
 aggregations, so training is one pass over the rows and only the per-genre
 constants (one number per genre) come back to the driver.
@@ -61,14 +61,14 @@ def gross_features(movies: DataFrame) -> DataFrame:
 
 def fit_gross_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
     """Fit log(1 + gross) on budget, votes, year and genres (rows with gross)."""
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0),
             VectorAssembler(inputCols=GROSS_FEATURES, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0),
         ]
     )
-    return pipeline.fit(features.where(F.col("label").isNotNull()))
+    return estimator.fit(features.where(F.col("label").isNotNull()))
 
 
 def gross_estimate_model(movies: DataFrame) -> DataFrame:
