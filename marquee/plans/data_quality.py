@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.movies import actor_credits, explode_genres
 from marquee.operators.relational import dedup_rows
-from marquee.schemas import MOVIE_COLUMNS
+from marquee.schemas import MOVIE_COLUMNS, MOVIE_FIELDS
 from marquee.sources.sinks import to_json_rows
 
 
@@ -98,6 +99,20 @@ def movie_json_rows(movies: DataFrame) -> DataFrame:
     return to_json_rows(dedup_rows(movies))
 
 
+def _json_piece_sql(column: str, data_type: T.DataType) -> str:
+    # 32-bit floats are written as text in their shortest form (7.9, 2.0).
+    value = f"CAST({column} AS VARCHAR)" if isinstance(data_type, T.FloatType) else f"to_json({column})"
+    return f"CASE WHEN {column} IS NOT NULL THEN '\"{column}\":' || {value} END"
+
+
+MOVIE_JSON_ROWS_SQL = f"""
+SELECT '{{' || array_to_string(
+         list_filter([{", ".join(_json_piece_sql(c, t) for c, t in MOVIE_FIELDS)}], lambda x: x IS NOT NULL),
+         ',') || '}}' AS json
+FROM (SELECT DISTINCT * FROM movie_metadata)
+"""
+
+
 def _differs_sql(column: str) -> str:
     return (
         f"CASE WHEN count(DISTINCT {column}) + max(CASE WHEN {column} IS NULL THEN 1 ELSE 0 END) > 1 "
