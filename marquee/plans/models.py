@@ -3,8 +3,9 @@
 Both models train and score on Spark over the distinct movie rows. The gross
 model is a Spark ML linear regression on the log scale. The genre model is
 a naive Bayes classifier per genre whose counts are plain grouped
-aggregations, so training is one pass over the rows and only the per-genre
-constants (one number per genre) come back to the driver.
+aggregations with keyword selection by a significance test, so training is
+one pass over the rows and only the per-genre priors (one number per genre)
+come back to the driver.
 """
 
 from __future__ import annotations
@@ -120,23 +121,27 @@ def genre_set(col: str = "genres") -> Column:
     return F.array_distinct(F.filter(genre_tokens(col), lambda t: t != F.lit("")))
 
 
+# Keyword evidence is kept only for keyword-genre pairs whose co-occurrence
+# departs from independence by at least this many standard deviations.
+MIN_Z = 3.0
+
+
 @dataclass
 class GenreModel:
-    """Per-genre naive Bayes over keyword presence.
+    """Per-genre naive Bayes over keyword presence, with keyword selection.
 
     For genre g with N_g of N training rows, a keyword k seen in n_k rows,
-    n_kg of them with g, adds log P(k|g) - log P(k|not g) to g's log odds.
-    A pair never seen together contributes c_g + d_k, so only seen pairs are
-    stored (``deltas``: their difference from that), next to per-keyword
-    ``keyword_terms`` (d_k) and the per-genre constants kept here.
+    n_kg of them with g, adds log P(k|g) - log P(k|not g) to g's log odds,
+    but only when n_kg is at least ``MIN_Z`` standard deviations from its
+    count under independence (n_k N_g / N). Other keywords add nothing, so
+    with no informative keyword a row gets its genres' prior odds. The
+    evidence table (``weights``) stays distributed; the per-genre priors are
+    the model's own small state.
     """
 
     labels: list[str]
     prior_log_odds: list[float]
-    unseen_term: list[float]
-    keyword_terms: DataFrame
-    deltas: DataFrame
-    default_keyword_term: float
+    weights: DataFrame
 
 
 def fit_genre_model(docs: DataFrame) -> GenreModel:
@@ -154,55 +159,39 @@ def fit_genre_model(docs: DataFrame) -> GenreModel:
     )
     n_g = F.col("n_g").cast("double")
     m_g = F.lit(float(n_docs)) - n_g
-    label_df = docs.sparkSession.createDataFrame(labels, "g string, n_g long")
+    share = n_g / F.lit(float(max(n_docs, 1)))
+    expected = F.col("n_k") * share
+    spread = F.sqrt(F.col("n_k") * share * (F.lit(1.0) - share))
+    z = F.try_divide(F.col("n_kg") - expected, spread)
     weight = F.log((F.col("n_kg") + a) / (n_g + 2 * a)) - F.log((F.col("n_k") - F.col("n_kg") + a) / (m_g + 2 * a))
-    unseen = F.lit(math.log(a)) - F.log(n_g + 2 * a) + F.log(m_g + 2 * a) - F.log(F.col("n_k") + a)
     # The genre table has one row per genre, the model's own size.
-    deltas = pairs.join(kw_rows, "k").join(F.broadcast(label_df), "g").select(
-        "k", "g", (weight - unseen).alias("delta")
-    )
-    prior, c = [], []
-    for _, count in labels:
-        m = n_docs - count
-        prior.append(math.log((count + a) / (m + a)))
-        c.append(math.log(a) - math.log(count + 2 * a) + math.log(m + 2 * a))
-    return GenreModel(
-        labels=[g for g, _ in labels],
-        prior_log_odds=prior,
-        unseen_term=c,
-        keyword_terms=kw_rows.select("k", (-F.log(F.col("n_k") + a)).alias("d_k")),
-        deltas=deltas,
-        default_keyword_term=-math.log(a),
+    label_df = docs.sparkSession.createDataFrame(labels, "g string, n_g long")
+    weights = (
+        pairs.join(kw_rows, "k")
+        .join(F.broadcast(label_df), "g")
+        .where(F.abs(F.coalesce(z, F.lit(0.0))) >= F.lit(MIN_Z))
+        .select("k", "g", weight.alias("weight"))
     )
+    prior = [math.log((count + a) / (n_docs - count + a)) for _, count in labels]
+    return GenreModel(labels=[g for g, _ in labels], prior_log_odds=prior, weights=weights)
 
 
 def predict_genres(model: GenreModel, docs: DataFrame, key: str) -> DataFrame:
     """``key`` and ``predicted_genres`` (genres with log odds above 0) per doc."""
-    doc_kw = docs.select(key, F.explode("keywords").alias("k"))
-    per_doc = (
-        doc_kw.join(model.keyword_terms, "k", "left")
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("n_kw"),
-            F.sum(F.coalesce("d_k", F.lit(model.default_keyword_term))).alias("d_sum"),
-        )
-    )
     evidence = (
-        doc_kw.join(model.deltas, "k")
+        docs.select(key, F.explode("keywords").alias("k"))
+        .join(model.weights, "k")
         .groupBy(key, "g")
-        .agg(F.sum("delta").alias("delta"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("g", "delta"))).alias("evidence"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("g", "weight"))).alias("evidence"))
     )
     labels = F.array(*[F.lit(g) for g in model.labels]).cast("array<string>")
     prior = F.array(*[F.lit(v) for v in model.prior_log_odds]).cast("array<double>")
-    unseen = F.array(*[F.lit(v) for v in model.unseen_term]).cast("array<double>")
-    scored = docs.select(key).join(per_doc, key, "left").join(evidence, key, "left")
-    n_kw = F.coalesce(F.col("n_kw"), F.lit(0)).cast("double")
-    d_sum = F.coalesce(F.col("d_sum"), F.lit(0.0))
+    scored = docs.select(key).join(evidence, key, "left")
 
     def log_odds(g: Column, i: Column) -> Column:
-        return prior[i] + n_kw * unseen[i] + d_sum + F.coalesce(F.element_at(F.col("evidence"), g), F.lit(0.0))
+        return prior[i] + F.coalesce(F.element_at(F.col("evidence"), g), F.lit(0.0))
 
     return scored.select(key, F.filter(labels, lambda g, i: log_odds(g, i) > F.lit(0.0)).alias("predicted_genres"))
 

@@ -204,3 +204,15 @@ def test_genre_predictions_are_known_genres(spark, data_root):
     known = {r["genre"] for r in mr.genre_list(movies).collect()}
     for r in out.collect():
         assert set(r["predicted_genres"]) <= known
+
+
+def test_genre_model_learns_from_informative_keywords(spark):
+    # Invented catalogue in which keywords decide the genres.
+    kinds = [("space|robot", "Sci-Fi|Action"), ("love|wedding", "Romance"), ("heist|detective", "Crime|Drama")]
+    rows = [
+        dict(movie_title=f"T{i}", movie_imdb_link=f"u/{i}", plot_keywords=kinds[i % 3][0], genres=kinds[i % 3][1])
+        for i in range(600)
+    ]
+    movies = movie_rows(spark, rows)
+    m = ml.evaluate_genre_model(movies).first()
+    assert m["model_f1"] > 0.95 and m["model_f1"] > (m["baseline_f1"] or 0) + 0.5
