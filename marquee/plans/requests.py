@@ -435,3 +435,72 @@ MOVIE_SQL_VIEW_SQL = """
 SELECT content_rating, count(*) AS movies, CAST(sum(gross) AS BIGINT) AS gross_total
 FROM (SELECT DISTINCT * FROM movie_metadata) WHERE title_year >= {since} GROUP BY content_rating
 """
+
+
+def _json_sql(columns: list[tuple[str, bool]], alias: str = "") -> str:
+    """DuckDB text of a JSON object of ``columns`` (name, is_float) with null
+    fields left out; 32-bit floats written in their shortest form."""
+    prefix = f"{alias}." if alias else ""
+    pieces = []
+    for name, is_float in columns:
+        value = f"CAST({prefix}{name} AS VARCHAR)" if is_float else f"to_json({prefix}{name})"
+        pieces.append(f"CASE WHEN {prefix}{name} IS NOT NULL THEN '\"{name}\":' || {value} END")
+    return "'{' || array_to_string(list_filter([" + ", ".join(pieces) + "], lambda x: x IS NOT NULL), ',') || '}'"
+
+
+def _ranked_answer_sql(job: str, relation: str, order: str, columns: list[tuple[str, bool]]) -> str:
+    return f"""
+SELECT v.request_id, '{job}' AS job_name, CAST(r.rank AS INTEGER) AS row_no, r.json
+FROM (SELECT request_id, top_n FROM valid WHERE job_name = '{job}') v
+JOIN (SELECT row_number() OVER (ORDER BY {order}) AS rank, {_json_sql(columns, "x")} AS json
+      FROM ({relation}) x) r ON r.rank <= v.top_n"""
+
+
+_GENRE_SEARCH_JSON = [("movie_title", False), ("title_year", False), ("gross", False), ("genres", False),
+                      ("movie_imdb_link", False), ("imdb_score", True)]
+
+ANSWER_REPORT_REQUESTS_SQL = f"""
+WITH valid AS (SELECT * FROM ({VALIDATE_REPORT_REQUESTS_SQL}) WHERE valid)
+{_ranked_answer_sql(
+    "top_grossing_movies",
+    "SELECT DISTINCT movie_title, title_year, gross, movie_imdb_link FROM movie_metadata",
+    "gross DESC NULLS LAST, movie_title NULLS FIRST, title_year NULLS FIRST, movie_imdb_link NULLS FIRST",
+    [("movie_title", False), ("title_year", False), ("gross", False), ("movie_imdb_link", False)],
+)}
+UNION ALL {_ranked_answer_sql(
+    "most_voted_movies",
+    "SELECT DISTINCT movie_title, title_year, num_voted_users, imdb_score, gross, movie_imdb_link FROM movie_metadata",
+    "num_voted_users DESC NULLS LAST, movie_title NULLS FIRST, title_year NULLS FIRST, imdb_score NULLS FIRST, "
+    "gross NULLS FIRST, movie_imdb_link NULLS FIRST",
+    [("movie_title", False), ("title_year", False), ("num_voted_users", False), ("imdb_score", True),
+     ("gross", False), ("movie_imdb_link", False)],
+)}
+UNION ALL {_ranked_answer_sql(
+    "top_directors",
+    mr.DIRECTOR_TOTALS_SQL,
+    "gross_total DESC NULLS LAST, director_name NULLS FIRST",
+    [("director_name", False), ("gross_total", False), ("qtd_movie", False)],
+)}
+UNION ALL {_ranked_answer_sql(
+    "top_actors",
+    mr.ACTOR_TOTALS_SQL,
+    "gross DESC NULLS LAST, actor_name NULLS FIRST",
+    [("actor_name", False), ("gross", False), ("qtd_movies", False)],
+)}
+UNION ALL
+SELECT v.request_id, 'genre_list' AS job_name, CAST(g.rank AS INTEGER) AS row_no, g.json
+FROM (SELECT request_id FROM valid WHERE job_name = 'genre_list') v,
+     (SELECT row_number() OVER (ORDER BY genre) AS rank, {_json_sql([("genre", False)])} AS json
+      FROM ({mr.GENRE_LIST_SQL.replace("ORDER BY genre", "")})) g
+UNION ALL
+SELECT request_id, 'movies_by_genre' AS job_name, rank AS row_no, {_json_sql(_GENRE_SEARCH_JSON)} AS json
+FROM ({GENRE_SEARCH_REQUESTS_SQL.format(n=20)})
+UNION ALL
+SELECT request_id, 'top_actors_for_director' AS job_name, rank AS row_no,
+       {_json_sql([("actor_name", False), ("gross", False), ("qtd_movies", False)])} AS json
+FROM ({DIRECTOR_ACTOR_REQUESTS_SQL})
+UNION ALL
+SELECT v.request_id, 'export_client_cities' AS job_name, CAST(NULL AS INTEGER) AS row_no,
+       {_json_sql([("idcli", False), ("cidade", False)], "c")} AS json
+FROM (SELECT request_id FROM valid WHERE job_name = 'export_client_cities') v, client_registry c
+"""
