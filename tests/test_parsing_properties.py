@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import re
 
+import numpy
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
@@ -43,7 +44,8 @@ def typed(text, data_type):
         lo, hi = RANGES[type(data_type)]
         return int(text) if lo <= int(text) <= hi else None
     if isinstance(data_type, T.FloatType):
-        return float(text) if DEC_RE.fullmatch(text) else None
+        # The column holds 32-bit floats.
+        return float(numpy.float32(float(text))) if DEC_RE.fullmatch(text) else None
     return text
 
 

@@ -7,6 +7,7 @@ import io
 import itertools
 import re
 
+import numpy
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,7 +113,8 @@ def typed_brute_force(text, data_type):
         v = int(text)
         return v if lo <= v <= hi else None
     if isinstance(data_type, T.FloatType):
-        return float(text) if DEC_RE.fullmatch(text) else None
+        # The column holds 32-bit floats.
+        return float(numpy.float32(float(text))) if DEC_RE.fullmatch(text) else None
     return text
 
 
