@@ -151,9 +151,18 @@ def genre_matches(genre_lists: DataFrame, genres: DataFrame) -> DataFrame:
     lists times searches.
     """
     text = F.col("genres")
+    keys = genres.select(
+        "genre",
+        F.when(F.length("genre") <= F.lit(GRAM), F.col("genre"))
+        .otherwise(F.substring("genre", 1, GRAM))
+        .alias("key"),
+    )
+    # Only piece lengths that some key has are cut (usually just GRAM).
+    lengths = keys.select(F.length("key").alias("n")).distinct()
     pieces = (
         genre_lists.select("genres", F.explode(F.sequence(F.lit(1), F.lit(GRAM))).alias("n"))
         .where(F.col("n") <= F.length(text))
+        .join(lengths, "n", "left_semi")
         .select(
             "genres",
             F.col("n"),
@@ -162,12 +171,6 @@ def genre_matches(genre_lists: DataFrame, genres: DataFrame) -> DataFrame:
         .select("genres", F.substring(text, F.col("i"), F.col("n")).alias("key"))
     )
     empty = genre_lists.select("genres", F.lit("").alias("key"))
-    keys = genres.select(
-        "genre",
-        F.when(F.length("genre") <= F.lit(GRAM), F.col("genre"))
-        .otherwise(F.substring("genre", 1, GRAM))
-        .alias("key"),
-    )
     candidates = pieces.unionByName(empty).join(keys, "key")
     return candidates.where(F.col("genres").contains(F.col("genre"))).select("genres", "genre").distinct()
 
