@@ -126,3 +126,16 @@ def test_random_requests_validate_like_the_rules(spark, requests):
     got = {r["request_id"]: tuple(r)[2:] for r in rq.validate_requests(spark.createDataFrame(rows, REQUEST_SCHEMA)).collect()}
     for i, (job, body) in enumerate(requests):
         assert got[i] == validate(job, body), (job, body)
+
+
+TEXTS = st.text(alphabet="ab| ", max_size=8)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(TEXTS, min_size=1, max_size=12, unique=True), st.lists(TEXTS, min_size=1, max_size=6, unique=True))
+def test_substring_join_finds_exactly_the_contained_searches(spark, lists, searches):
+    genre_lists = spark.createDataFrame([(t,) for t in lists], "genres string")
+    searched = spark.createDataFrame([(g,) for g in searches], "genre string")
+    got = sorted(tuple(r) for r in rq.genre_matches(genre_lists, searched).collect())
+    expected = sorted((t, g) for t in lists for g in searches if g in t)
+    assert got == expected
