@@ -213,3 +213,21 @@ def union_all(*dfs: DataFrame | Iterable[DataFrame]) -> DataFrame:
     """
     frames = list(dfs[0]) if len(dfs) == 1 and not isinstance(dfs[0], DataFrame) else list(dfs)
     return reduce(DataFrame.union, frames)
+
+
+def join_hot_keys(
+    rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner", spread: int = 8
+) -> DataFrame:
+    """Join rows with a table of one row per key when a few keys may hold much
+    of ``rows``.
+
+    Each row of ``per_key`` is repeated ``spread`` times under different salts,
+    and every row looks up the one given by its ``spread_by`` columns, so a hot
+    key is dealt to several tasks. The repetition also puts a shuffle of its own
+    below the join, which lets adaptive execution split what is still too large.
+    Null keys match nothing.
+    """
+    salt = "_join_salt"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(spread)).cast("int"))
+    repeated = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)

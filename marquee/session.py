@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -39,6 +39,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written as Parquet to a new shared folder and read
+    back: later steps neither recompute them nor depend on executors that held
+    them, and the planner knows their size."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the work folder."""
     sc = spark.sparkContext
