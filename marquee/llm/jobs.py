@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.llm import (
     decontamination,
     exact_duplicates,
+    licenses,
     mixture,
     near_duplicates,
     piece_counts,
@@ -126,3 +127,10 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None)
     folder = fresh_dir(spark, "token-shards")
     token_shards.write_token_shards(_table(spark, data_dir, "documents"), read_tokenizer(tokenizer), folder)
     return token_shards.read_token_shards(spark, folder)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document; ``license`` is the surest one's."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    surest = F.array_max(F.transform("licenses", lambda x: F.struct(x["score"], x["license"])))
+    return found.select("row.doc_id", surest["license"].alias("license"), surest["score"].alias("score"), "licenses")
