@@ -2,7 +2,7 @@
 
 Texts and templates are compared as sets of word pairs, so case, punctuation and
 line breaks don't matter. A stretch of a text in which a template's word pairs lie
-close together is a candidate. Its Dice coefficient with the template can only be
+close together is a candidate; a template's first pair begins a new one. Its Dice coefficient with the template can only be
 high enough if their sizes are close, which rules most candidates out before any
 set is compared. Templates that remain are compared exactly, and where several
 match the same words the likest one is reported.
@@ -64,7 +64,8 @@ FOUND = "licenses array<struct<license:string,score:double,start:int,stop:int>>"
 
 
 def _pairs(text: str) -> np.ndarray:
-    return np.unique(window_hashes(hash_words(pa.array([text])), 2)[1])
+    """The word pairs of a text, in order."""
+    return window_hashes(hash_words(pa.array([text])), 2)[1]
 
 
 def size_bounds(pairs: int, threshold: float) -> tuple[float, float]:
@@ -74,16 +75,16 @@ def size_bounds(pairs: int, threshold: float) -> tuple[float, float]:
 
 
 def _matches(
-    templates: list[tuple[str, np.ndarray]], start: np.ndarray, hashes: np.ndarray, text_of: np.ndarray, threshold: float
+    templates: list[tuple[str, np.uint64, np.ndarray]], start: np.ndarray, hashes: np.ndarray, text_of: np.ndarray, threshold: float
 ) -> Iterator[tuple[float, int, int, str]]:
     """(score, first word, last word, licence) of every stretch like a template."""
-    every = np.unique(np.concatenate([pairs for _, pairs in templates]))
+    every = np.unique(np.concatenate([pairs for _, _, pairs in templates]))
     at = np.flatnonzero(every[np.minimum(np.searchsorted(every, hashes), len(every) - 1)] == hashes)
-    for name, pairs in templates:
+    for name, opening, pairs in templates:
         own = at[pairs[np.minimum(np.searchsorted(pairs, hashes[at]), len(pairs) - 1)] == hashes[at]]
         if not len(own):
             continue
-        apart = (np.diff(start[own]) > GAP) | np.diff(text_of[start[own]]).astype(bool)
+        apart = (np.diff(start[own]) > GAP) | np.diff(text_of[start[own]]).astype(bool) | (hashes[own[1:]] == opening)
         first = np.concatenate([[0], np.flatnonzero(apart) + 1])
         last = np.append(first[1:], len(own)) - 1
         least, most = size_bounds(len(pairs), threshold)
@@ -109,7 +110,7 @@ def find_licenses(
     Of notices that overlap the one with the highest score counts, and of equal
     ones the longest. Null and empty texts have none.
     """
-    known = [(name, pairs) for name, text in templates if len(pairs := _pairs(text))]
+    known = [(name, pairs[0], np.unique(pairs)) for name, text in templates if len(pairs := _pairs(text))]
 
     def find(batch: pa.RecordBatch) -> list[pa.Array]:
         words = hash_words(batch.column("text"))

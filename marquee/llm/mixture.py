@@ -71,10 +71,10 @@ def block_quotas(targets: DataFrame, shards: int, block: int) -> DataFrame:
     """
     everything = Window.partitionBy()
     whole = targets.select(
-        "key", "number", "target", F.sum("target").over(everything).alias("all"), F.count(F.lit(1)).over(everything).alias("sources"),
-        F.explode(F.sequence(F.lit(1), F.lit(shards))).alias("shard"),
+        "key", "number", "target", F.sum("target").over(everything).alias("all"), F.count(F.lit(1)).over(everything).alias("sources")
     ).where("target > 0")
-    seats = whole.withColumn("seats", F.floor(F.round(F.col("all") / block) * F.col("shard") / shards))
+    per_shard = whole.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
+    seats = per_shard.withColumn("seats", F.floor(F.round(F.col("all") / block) * F.col("shard") / shards))
     sure = F.greatest(F.lit(0), F.floor(F.col("target") * (F.col("seats") - F.col("sources") / 2) / F.col("all") + 0.5))
     based = seats.withColumn("sure", sure.cast("bigint")).withColumn("open", F.col("seats") - F.sum("sure").over(Window.partitionBy("shard")))
     more = F.ceil(F.col("target") * F.col("sources") / F.col("all")).cast("bigint") + 1
