@@ -440,3 +440,27 @@ def client_age_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_totals_by_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor totals with spelling variants of a name counted together."""
     return dq.actor_totals_by_name_key(readers.movie_metadata(spark, data_dir))
+
+
+# Versions and deliveries.
+
+
+def client_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest city, sex and age of every client."""
+    return cr.client_current_version(readers.read_input_table(spark, data_dir, "client_profiles"))
+
+
+def client_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every client with its period."""
+    return cr.client_version_history(readers.read_input_table(spark, data_dir, "client_profiles"))
+
+
+def movie_file_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie files that landed more than once, and whether their lines agree."""
+    lines = readers.read_input_table(spark, data_dir, "movie_csv_lines")
+    return ll.movie_file_redeliveries(lines.unionByName(readers.read_input_table(spark, data_dir, "movie_file_resends")))
+
+
+def request_delay_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, how long its requests took from sending to receipt."""
+    return rq.request_delay_by_job(readers.report_requests(spark, data_dir))

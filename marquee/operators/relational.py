@@ -99,6 +99,10 @@ def total_ordering(columns: Sequence[str], spec: Sequence[tuple[str, str]]) -> l
 # by a distributed sort instead.
 TOP_K_IN_MEMORY = 10_000
 
+# Spark cuts groups to their first n rows before the shuffle up to this n (the
+# default of spark.sql.optimizer.windowGroupLimitThreshold).
+GROUP_TOP_K_IN_MEMORY = 1_000
+
 # monotonically_increasing_id keeps the partition index above these bits.
 _ROW_BITS = 33
 
@@ -131,7 +135,8 @@ def top_k_ranked(df: DataFrame, order: Sequence[Column], n: int, rank_alias: str
         top = df.orderBy(*order).limit(n)
         # At most n rows, so a window over all of them is bounded.
         return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_alias), *df.columns)
-    return rank_rows(df, order, rank_alias).where(F.col(rank_alias) <= F.lit(n))
+    ranked = rank_rows(df, order, rank_alias).where(F.col(rank_alias) <= F.lit(n))
+    return ranked.withColumn(rank_alias, F.col(rank_alias).cast("int"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
@@ -192,14 +197,14 @@ def top_k_per_group(
 
     A ``row_number`` filter lets Spark insert a partial ``WindowGroupLimit``
     before the shuffle, so a huge group ships at most ``n`` rows per input
-    partition instead of all of its rows. For n above ``TOP_K_IN_MEMORY``,
+    partition instead of all of its rows. For n above ``GROUP_TOP_K_IN_MEMORY``,
     ranks come from :func:`rank_rows_per_group` instead.
     """
     check_n(n)
     groups = [group] if isinstance(group, str) else list(group)
-    if n > TOP_K_IN_MEMORY:
-        ranked = rank_rows_per_group(df, groups, order, rank_alias)
-        return ranked.where(F.col(rank_alias) <= F.lit(n))
+    if n > GROUP_TOP_K_IN_MEMORY:
+        ranked = rank_rows_per_group(df, groups, order, rank_alias).where(F.col(rank_alias) <= F.lit(n))
+        return ranked.withColumn(rank_alias, F.col(rank_alias).cast("int"))
     window = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_alias, F.row_number().over(window)).where(
         F.col(rank_alias) <= F.lit(n)

@@ -19,9 +19,9 @@ from marquee.operators.relational import check_n, dedup_rows, ordering, top_k
 from marquee.plans.movie_reports import actor_totals
 from marquee.plans.text_reports import word_count, words
 
-# Relative standard deviation asked of HyperLogLog++: a 1% deviation keeps
-# estimates within 2% of the exact count with high probability.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of HyperLogLog++: a bound of 2% is
+# then five deviations away, so even thousands of groups keep it.
+DISTINCT_RSD = 0.004
 
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000

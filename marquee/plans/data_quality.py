@@ -199,7 +199,7 @@ def client_age_quality(clients: DataFrame) -> DataFrame:
     'not_a_number'."""
     text = F.col("idade")
     trimmed = F.trim(text, F.lit(" "))
-    whole = trimmed.rlike(r"^-?[0-9]+$")
+    whole = trimmed.rlike(r"^-?[0-9]+\z")
     number = F.when(whole, trimmed.try_cast("bigint"))
     in_range = number.between(0, MAX_AGE)
     canonical = F.when(in_range, number.cast("string"))

@@ -62,7 +62,7 @@ def _required_key(job: Column) -> Column:
 
 def _count_value(text: Column) -> Column:
     """The row count of a text of digits only, null unless it fits a 32-bit int."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -507,3 +507,17 @@ SELECT v.request_id, 'export_client_cities' AS job_name, CAST(NULL AS INTEGER) A
        {_json_sql([("idcli", False), ("cidade", False)], "c")} AS json
 FROM (SELECT request_id FROM valid WHERE job_name = 'export_client_cities') v, client_registry c
 """
+
+
+def request_delay_by_job(requests: DataFrame) -> DataFrame:
+    """Per job, its requests and the spread of their delay from sending to
+    receipt, in microseconds. A retry is a copy and counts once; percentiles are
+    off by a thousandth of the ranks at most."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")).alias("delay")
+    once = requests.select("request_id", "job_name", delay).distinct()
+    spread = F.percentile_approx("delay", [0.5, 0.9, 0.99], 10_000).alias("p")
+    return once.groupBy("job_name").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("delay").alias("min_delay_us"), spread, F.max("delay").alias("max_delay_us")
+    ).select(
+        "job_name", "requests", "min_delay_us", F.col("p")[0].alias("p50_us"), F.col("p")[1].alias("p90_us"), F.col("p")[2].alias("p99_us"), "max_delay_us"
+    )

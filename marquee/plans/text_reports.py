@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.splitting import word_tokens
 from marquee.operators.relational import check_n, count_by_key, ordering, top_k
+from marquee.session import saved
 from marquee.sources.sinks import read_counts_text, write_counts_text
 
 
@@ -48,13 +49,14 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS word_count FROM ({TOKENS_SQL}) GROUP
 
 def save_word_count(lines: DataFrame, path: str) -> DataFrame:
     """Count words, save them as ``(word,count)`` text lines in a new folder
-    ``path`` (failing if it exists), and return the counts read back from it.
+    ``path`` (failing if it exists), and return the counts.
 
-    Returning the saved copy means the counting runs once, not again for
-    whoever consumes the result.
+    The counts are also kept as Parquet, so the counting runs once, not again
+    for whoever consumes the result.
     """
-    write_counts_text(word_count(lines), path)
-    return read_counts_text(lines.sparkSession, path)
+    counts = saved(word_count(lines), "word-counts")
+    write_counts_text(counts, path)
+    return counts
 
 
 def top_words(lines: DataFrame, n: int = 10) -> DataFrame:
