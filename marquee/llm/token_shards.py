@@ -1,7 +1,7 @@
 """Token ids as raw binary shards, with an index for constant-time access by key.
 
 Texts are encoded in ascending order of their key. A shard is two files: the ids
-of its texts one after another as little-endian 32-bit numbers, and an index
+of its texts one after another as little-endian numbers of 16 bits, or 32 for larger vocabularies, and an index
 (numpy's .npz) that leads from a key to the place of its ids. The index is a
 minimal perfect hash: a few levels of bits give every key a slot of its own, with
 no slot left over, and a stored fingerprint tells strangers from keys of the shard.
@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,21 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from marquee.llm.words import mix
+from marquee.llm.words import bounded_slices, mix
 
 #: The key that a null doc_id stands for.
 NULL_KEY = -(2**63)
 #: How a byte-level tokenizer cuts a text before it merges bytes; no merge
 #: crosses a cut, so each part may be encoded on its own and remembered.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Parts whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: White space and what lies between, a space in front included: one or more
+#: whole parts, and quicker to find.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Parts whose ids a process remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 
 class KeyIndex:
@@ -88,34 +95,46 @@ class KeyIndex:
         return (slots >= 0) & (self.fingerprints[slots] == self._fingerprint(keys)), self.values[slots]
 
 
-def encoder(tokenizer: str) -> Callable[[str], bytes]:
-    """From a tokenizer's JSON, a function from a text to its ids as bytes.
+class Encoder:
+    """From texts to their ids as bytes, by a tokenizer's JSON.
 
-    Special tokens' names in a text are ordinary text.
+    Special tokens' names in a text are ordinary text. A byte-level tokenizer's
+    parts are encoded once and remembered.
     """
-    from tokenizers import Tokenizer
 
-    made = Tokenizer.from_str(tokenizer)
-    made.encode_special_tokens = True
+    def __init__(self, tokenizer: str) -> None:
+        self.made = Tokenizer.from_str(tokenizer)
+        self.made.encode_special_tokens = True
+        #: Two bytes hold every id of a vocabulary of up to 65,536.
+        self.type = np.dtype("<u2" if self.made.get_vocab_size() <= 1 << 16 else "<u4")
+        settings = json.loads(tokenizer)
+        cut = settings.get("pre_tokenizer") or {}
+        self.by_parts = (
+            cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not settings.get("normalizer")
+        )
+        self.known: dict[str, bytes] = {}
 
-    def ids_of(text: str) -> bytes:
-        return np.array(made.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype=self.type).tobytes() for e in self.made.encode_batch_fast(texts, add_special_tokens=False)]
 
-    settings = json.loads(tokenizer)
-    cut = settings.get("pre_tokenizer") or {}
-    by_parts = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
-    if not by_parts or settings.get("normalizer"):
-        return ids_of
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if not self.by_parts:
+            return self._whole(texts)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        stretches = [STRETCHES.findall(text) for text in texts]
+        new = {s: PARTS.findall(s) for own in stretches for s in own if s not in known}
+        parts = list({part for parts in new.values() for part in parts if part not in known})
+        known.update(zip(parts, self._whole(parts)))
+        known.update((s, b"".join([known[p] for p in parts])) for s, parts in new.items() if len(parts) > 1)
+        return [b"".join(map(known.__getitem__, own)) for own in stretches]
 
-    class Known(dict):
-        def __missing__(self, part: str) -> bytes:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = ids = ids_of(part)
-            return ids
 
-    known = Known()
-    return lambda text: b"".join(map(known.__getitem__, PARTS.findall(text)))
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoder:
+    """One encoder per process, so that tasks share what it remembers."""
+    return Encoder(tokenizer)
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -141,14 +160,15 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         name = f"{task.partitionId():06d}-{task.taskAttemptId()}"
-        encode, end = encoder(shared.value), np.array([end_id], dtype="<u4").tobytes()
+        encode = encoder(shared.value)
+        end = np.array([end_id], dtype=encode.type).tobytes()
         files, path = _open(folder)
         keys, lengths = [], []
         with files.open_output_stream(f"{path}/{name}.ids") as out:
-            for batch in batches:
+            for batch in bounded_slices(batches, "text"):
                 keys.append(batch.column("key").to_numpy())
-                for text in batch.column("text"):
-                    lengths.append(out.write(encode(text.as_py()) + end) // 4)
+                for ids in encode(batch.column("text").to_pylist()):
+                    lengths.append(out.write(ids + end) // encode.type.itemsize)
         if not lengths:
             files.delete_file(f"{path}/{name}.ids")
             return
@@ -159,7 +179,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         held = io.BytesIO()
         np.savez(
             held, keys=key[first], ends=ends, fingerprints=index.fingerprints, values=index.values,
-            sizes=[len(level) for level in index.levels], bits=np.packbits(np.concatenate(index.levels)),
+            sizes=[len(level) for level in index.levels], bits=np.packbits(np.concatenate(index.levels)), width=encode.type.itemsize,
         )
         with files.open_output_stream(f"{path}/{name}.index") as out:
             out.write(held.getbuffer())
@@ -181,7 +201,7 @@ class Shard:
             parts = np.load(io.BytesIO(held.read()))
             levels = np.split(np.unpackbits(parts["bits"])[: parts["sizes"].sum()].astype(bool), np.cumsum(parts["sizes"])[:-1])
             self.index = KeyIndex(levels, parts["fingerprints"], parts["values"])
-            self.keys, self.ends = parts["keys"], parts["ends"]
+            self.keys, self.ends, self.width = parts["keys"], parts["ends"], int(parts["width"])
 
     def places(self, keys: np.ndarray) -> list[list[tuple[int, int]]]:
         """For each key, the first id and the end of each of its texts."""
@@ -191,17 +211,22 @@ class Shard:
             for there, span in zip(found, texts.tolist())
         ]
 
+    def ids_at(self, ids: pa.NativeFile, start: int, stop: int) -> np.ndarray:
+        """Ids ``start`` to ``stop`` of the opened file, as 32-bit numbers."""
+        held = ids.read_at(self.width * (stop - start), self.width * start)
+        return np.frombuffer(held, dtype=f"<u{self.width}").astype("<u4")
+
     def read(self, key: int | None) -> list[np.ndarray]:
         """The ids of every text with this key."""
         places = self.places(np.array([NULL_KEY if key is None else key]))[0]
         with self.files.open_input_file(self.ids) as ids:
-            return [np.frombuffer(ids.read_at(4 * (b - a), 4 * a), dtype="<u4") for a, b in places]
+            return [self.ids_at(ids, a, b) for a, b in places]
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every text of the shards in ``folder``, looked up by key: ``doc_id``,
     ``start`` (ids of all texts before it), ``n_tokens`` and ``ids_crc32`` (of
-    its ids as bytes)."""
+    its ids as little-endian 32-bit numbers)."""
     manifest = spark.read.parquet(f"{folder}/manifest")
     # One row per shard: their running total is small.
     before = F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
@@ -213,7 +238,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
             with shard.files.open_input_file(shard.ids) as ids:
                 for keys in np.array_split(shard.keys, len(shard.keys) // 5000 + 1):
                     found = [
-                        (None if key == NULL_KEY else key, row["base"] + a, b - a, zlib.crc32(ids.read_at(4 * (b - a), 4 * a)))
+                        (None if key == NULL_KEY else key, row["base"] + a, b - a, zlib.crc32(shard.ids_at(ids, a, b)))
                         for key, texts in zip(keys.tolist(), shard.places(keys)) for a, b in texts
                     ]
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "start", "n_tokens", "ids_crc32"])
