@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marquee.llm.words import bounded_slices, mix
 
@@ -45,6 +47,13 @@ STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 REMEMBERED = 1_000_000
 
 
+def parts_of(stretch: str) -> list[str]:
+    """Where a byte-level tokenizer cuts a stretch; letters alone are one part."""
+    if stretch[1:].isalpha() and (stretch[0] == " " or stretch[0].isalpha()):
+        return [stretch]
+    return PARTS.findall(stretch)
+
+
 class KeyIndex:
     """A minimal perfect hash of 64-bit keys with fingerprints (the levels of
     Limasset et al., SEA 2017)."""
@@ -112,6 +121,9 @@ class Encoder:
         self.by_parts = (
             cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not settings.get("normalizer")
         )
+        if self.by_parts:
+            # Texts are cut here, so the tokenizer need not look for cuts again.
+            self.made.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -124,7 +136,7 @@ class Encoder:
             self.known.clear()
         known = self.known
         stretches = [STRETCHES.findall(text) for text in texts]
-        new = {s: PARTS.findall(s) for own in stretches for s in own if s not in known}
+        new = {s: parts_of(s) for s in set().union(*stretches).difference(known)}
         parts = list({part for parts in new.values() for part in parts if part not in known})
         known.update(zip(parts, self._whole(parts)))
         known.update((s, b"".join([known[p] for p in parts])) for s, parts in new.items() if len(parts) > 1)
@@ -133,7 +145,10 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer: str) -> Encoder:
-    """One encoder per process, so that tasks share what it remembers."""
+    """One encoder per process, so that tasks share what it remembers. It runs in
+    the task's own thread: Spark already keeps all cores busy, and threads of the
+    tokenizer's would only get in each other's way."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer)
 
 
