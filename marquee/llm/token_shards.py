@@ -145,7 +145,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer: str) -> Encoder:
-    """One encoder per process, so that tasks share what it remembers. It runs in
+    """One encoder per process, as reading a tokenizer takes a while. It runs in
     the task's own thread: Spark already keeps all cores busy, and threads of the
     tokenizer's would only get in each other's way."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -184,6 +184,8 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 keys.append(batch.column("key").to_numpy())
                 for ids in encode(batch.column("text").to_pylist()):
                     lengths.append(out.write(ids + end) // encode.type.itemsize)
+        # The process may serve other jobs next, which need the memory.
+        encode.known.clear()
         if not lengths:
             files.delete_file(f"{path}/{name}.ids")
             return

@@ -109,7 +109,7 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return start, _range_hashes(words.hashes, start, start + size)
 
 
-def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``limit`` text bytes at most, so that
     working arrays stay small; a longer text is a slice of its own."""
     for batch in batches:
