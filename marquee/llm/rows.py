@@ -24,11 +24,14 @@ def map_texts(
     caller's column names apart from those of the results.
     """
     row = F.struct("*") if keep is None else F.struct(*[F.col(c) for c in keep])
-    packed = docs.select(row.alias("row"), "text", *(inputs or []))
+    # A text that the row holds anyway is not sent to Python twice.
+    packed = docs.select(row.alias("row"), *([] if keep is None else ["text"]), *(inputs or []))
     schema = StructType([packed.schema["row"], *StructType.fromDDL(results)])
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if keep is None:
+            batches = (batch.append_column("text", batch.column("row").field("text")) for batch in batches)
         for batch in bounded_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("row"), *compute(batch)], names)
 

@@ -120,3 +120,5 @@ def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int =
             stop = max(row + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(row, stop - row)
             row = stop
+    # The process may serve other jobs next, which need the memory.
+    pa.default_memory_pool().release_unused()
