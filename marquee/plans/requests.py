@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from marquee.operators.movies import actor_credits, explode_genres
 from marquee.operators.relational import (
+    GROUP_TOP_K_IN_MEMORY,
     dedup_rows,
     distinct_values,
     group_totals,
+    join_hot_keys,
     ordering,
     rank_rows,
     top_k_per_group,
@@ -32,7 +34,7 @@ from marquee.operators.relational import (
 )
 from marquee.plans import movie_reports as mr
 from marquee.plans.movie_reports import GENRE_SEARCH_COLUMNS
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import saved
 from marquee.sources.sinks import query_view
 
 # The jobs that take a row count under the key "top".
@@ -175,55 +177,77 @@ def genre_matches(genre_lists: DataFrame, genres: DataFrame) -> DataFrame:
     return candidates.where(F.col("genres").contains(F.col("genre"))).select("genres", "genre").distinct()
 
 
+def _searches(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("valid") & (F.col("job_name") == F.lit("movies_by_genre"))).select("request_id", "genre")
+
+
+def _director_questions(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("valid") & (F.col("job_name") == F.lit("top_actors_for_director"))).select(
+        "request_id", F.col("director").alias("director_name"), "top_n"
+    )
+
+
 def genre_search_requests(requests: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
     """For every valid genre search: the first ``n`` (20) matching distinct
     movie rows by the six report columns, with a 1-based rank."""
-    return _genre_search_answers(validate_requests(requests), movies, n)
+    searches = _searches(validate_requests(requests))
+    answers = search_answers(searches.select("genre").distinct(), movies, n)
+    return searches.join(answers, "genre").select("request_id", "rank", *GENRE_SEARCH_COLUMNS)
 
 
-def _genre_search_answers(validated: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
-    valid = validated.where(F.col("valid") & (F.col("job_name") == F.lit("movies_by_genre"))).select(
-        "request_id", "genre"
-    )
-    searched = valid.select("genre").distinct()
+def search_answers(searched: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` matching distinct movie rows of each searched ``genre``.
+
+    A row among a search's first ``n`` is also among the first ``n`` of its own
+    genre list, so each list is cut to ``n`` rows before it meets the searches
+    and the join grows with the number of lists, not of movies.
+    """
+    order = total_ordering(GENRE_SEARCH_COLUMNS, [])
     rows = dedup_rows(movies).where(F.col("genres").isNotNull()).select(*GENRE_SEARCH_COLUMNS)
-    lists = rows.select("genres").distinct()
-    hits = rows.join(genre_matches(lists, searched), "genres")
-    ranked = top_k_per_group(hits, "genre", total_ordering(GENRE_SEARCH_COLUMNS, []), n)
-    return valid.join(ranked, "genre").select("request_id", "rank", *GENRE_SEARCH_COLUMNS)
+    first = top_k_per_group(rows, "genres", order, n).drop("rank")
+    lists = distinct_values(movies.where(F.col("genres").isNotNull()), ["genres"])
+    return top_k_per_group(first.join(genre_matches(lists, searched), "genres"), "genre", order, n)
 
 
 def director_actor_requests(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """For every valid director request: the director's top actors up to the
     requested count, with a 1-based rank.
 
-    Each distinct director is ranked once, however many requests name it; the
-    ranking keeps only as many actors as the largest request for it wants.
+    Each request is joined to exactly the ranks it gets, spread over several
+    tasks where many requests name one director.
     """
-    return _director_answers(validate_requests(requests), movies)
+    questions = _director_questions(validate_requests(requests))
+    ranked = saved(director_rankings(questions, movies), "director-rankings")
+    sizes = ranked.groupBy("director_name").agg(F.max("rank").alias("size"))
+    wanted = (
+        join_hot_keys(questions, sizes, ["director_name"], ["request_id"])
+        .where("top_n > 0")
+        .select("request_id", "director_name", F.explode(F.sequence(F.lit(1), F.least("top_n", "size"))).alias("rank"))
+    )
+    answers = join_hot_keys(wanted, ranked, ["director_name", "rank"], ["request_id"])
+    return answers.select("request_id", "rank", "actor_name", "gross", "qtd_movies")
 
 
-def _director_answers(validated: DataFrame, movies: DataFrame, largest: int | None = None) -> DataFrame:
-    valid = validated.where(F.col("valid") & (F.col("job_name") == F.lit("top_actors_for_director"))).select(
-        "request_id", F.col("director").alias("director_name"), "top_n"
-    )
-    wanted = valid.select("director_name").distinct()
+def director_rankings(questions: DataFrame, movies: DataFrame) -> DataFrame:
+    """Top actors of every director in ``questions`` (``director_name``,
+    ``top_n``), each ranked up to the largest count asked of that director."""
+    wanted = questions.groupBy("director_name").agg(F.max("top_n").alias("largest"))
     rows = dedup_rows(movies).join(wanted, "director_name", "left_semi")
     credits = actor_credits(rows, keep=["director_name"])
     totals = group_totals(credits, ["director_name", "actor_name"], "gross", "actor_name", "gross", "qtd_movies")
-    # The largest count asked for, as a literal: Spark then limits each
-    # director's ranking before the shuffle, so a director with a huge cast
-    # never sends all of its actors to one task.
-    if largest is None:
-        largest = valid.agg(F.max("top_n")).first()[0]
-    ranked = top_k_per_group(
-        totals, "director_name", ordering([("gross", "desc"), ("actor_name", "asc")]), largest or 0
-    )
-    return (
-        valid.join(ranked, "director_name")
-        .where(F.col("rank") <= F.col("top_n"))
-        .select("request_id", "rank", "actor_name", "gross", "qtd_movies")
-    )
+    order = ordering([("gross", "desc"), ("actor_name", "asc")])
+    # Few directors, if any, are asked for more actors than Spark cuts a group
+    # to before the shuffle; only those need the distributed ranking.
+    many = wanted.where(F.col("largest") > F.lit(GROUP_TOP_K_IN_MEMORY)).select("director_name")
+    if many.isEmpty():
+        ranked = top_k_per_group(totals, "director_name", order, GROUP_TOP_K_IN_MEMORY)
+    else:
+        totals = saved(totals, "director-actor-totals")
+        few = top_k_per_group(totals.join(many, "director_name", "left_anti"), "director_name", order, GROUP_TOP_K_IN_MEMORY)
+        ranked = few.unionByName(
+            top_k_per_group(totals.join(many, "director_name", "left_semi"), "director_name", order, MAX_INT)
+        )
+    return join_hot_keys(ranked, wanted, ["director_name"], ["rank"]).where(F.col("rank") <= F.col("largest")).drop("largest")
 
 
 # DuckDB: the same validation, stated over a view named report_requests.
@@ -295,55 +319,41 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, actor_name, gross, qtd_movies
 """
 
 
-# Rows of a ranked answer are grouped in buckets of this many ranks, so a
-# request for the first n rows joins ceil(n / ANSWER_BUCKET) buckets on
-# equality instead of testing every row with "rank <= n".
-ANSWER_BUCKET = 1000
-
-
-def _ranked_json(ranked: DataFrame, columns: list[str]) -> DataFrame:
-    """(rank, json) of ranked report rows."""
-    return ranked.select("rank", F.to_json(F.struct(*[F.col(c) for c in columns])).alias("json"))
+def _answer(rows: DataFrame, job: str, columns: list[str], asked: str | None = None, row_no: str | None = "rank") -> DataFrame:
+    return rows.select(
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(job).alias("job_name"),
+        (F.col(asked) if asked else F.lit(None).cast("string")).alias("asked"),
+        F.lit(None).cast("int").alias("top_n"),
+        (F.col(row_no) if row_no else F.lit(None)).cast("int").alias("row_no"),
+        F.to_json(F.struct(*columns)).alias("json"),
+    )
 
 
-def _prefix_answers(wanted: DataFrame, ranked: DataFrame, job: str) -> DataFrame:
-    """Each request (request_id, top_n) gets ranks 1..top_n of ``ranked``."""
-    total = ranked.count()
-    buckets = wanted.where(F.least(F.col("top_n"), F.lit(total)) >= 1).select(
-        "request_id",
-        "top_n",
-        F.explode(
-            F.sequence(F.lit(0), F.floor((F.least(F.col("top_n"), F.lit(total)) - 1) / ANSWER_BUCKET).cast("int"))
-        ).alias("bucket"),
-    )
-    rows = ranked.withColumn("bucket", F.floor((F.col("rank") - 1) / ANSWER_BUCKET).cast("int"))
-    return (
-        buckets.join(rows, "bucket")
-        .where(F.col("rank") <= F.col("top_n"))
-        .select("request_id", F.lit(job).alias("job_name"), F.col("rank").cast("int").alias("row_no"), "json")
-    )
+def answer_report_requests(requests: DataFrame, movies: DataFrame, clients: DataFrame) -> DataFrame:
+    """Run every valid request against the movie or client table, each
+    distinct question once.
 
+    The result holds two kinds of rows, so it grows with the requests plus the
+    answers and never with their product:
 
-def answer_report_requests(
-    requests: DataFrame, movies: DataFrame, clients: DataFrame, client_buckets: int | None = None
-) -> DataFrame:
-    """Run every valid request against the movie or client table at once.
+    - one per valid request: ``request_id``, ``job_name``, ``asked`` (the
+      director or genre it names, else null) and ``top_n`` (the rows it wants,
+      null for all);
+    - one per answer row, with ``request_id`` null: ``job_name``, ``asked``,
+      ``row_no`` (1-based place in the answer, null for the unordered client
+      export) and ``json`` (the row as a JSON object, null fields left out).
 
-    Output: request_id, job_name, row_no (the row's 1-based place in the
-    answer, null for the unordered client export) and json (the row as a JSON
-    object, null fields left out). Requests of one job share one ranked
-    result, computed once up to the largest count any of them asks for.
+    A request's answer is the answer rows with its job_name and asked, up to
+    row_no = top_n.
     """
-    spark = requests.sparkSession
-    ensure_checkpoint_dir(spark)
     # Validated requests feed every branch below, so they are saved once.
-    validated = validate_requests(requests).checkpoint()
-    valid = validated.where(F.col("valid"))
-    # One small aggregate gives every job's largest requested count (one row
-    # per job name).
-    per_job = valid.groupBy("job_name").agg(F.max("top_n").alias("largest"))
-    largest = {r["job_name"]: r["largest"] for r in per_job.collect()}
-    answers: list[DataFrame] = []
+    valid = saved(validate_requests(requests).where("valid"), "valid-requests")
+    # One row per job name.
+    largest = {r["job_name"]: r["n"] for r in valid.groupBy("job_name").agg(F.max("top_n").alias("n")).collect()}
+    asked = F.coalesce("director", "genre").alias("asked")
+    none = F.lit(None).cast("string").alias("json")
+    results = [valid.select("request_id", "job_name", asked, "top_n", F.lit(None).cast("int").alias("row_no"), none)]
     # Each ranked job: its full result relation and its total order.
     ranked_reports = {
         "top_grossing_movies": (
@@ -361,63 +371,21 @@ def answer_report_requests(
         "top_actors": (lambda: mr.actor_totals(movies), ordering([("gross", "desc"), ("actor_name", "asc")])),
     }
     for job, (relation, order) in ranked_reports.items():
-        n = largest.get(job)
-        if n is None or n < 1:
-            continue
-        wanted = valid.where(F.col("job_name") == F.lit(job)).select("request_id", "top_n")
-        rows = relation()
-        # Each report is ranked once, up to the largest count asked of it.
-        ranked = _ranked_json(top_k_ranked(rows, order, n), rows.columns).checkpoint()
-        answers.append(_prefix_answers(wanted, ranked, job))
-
+        if largest.get(job):
+            rows = relation()
+            results.append(_answer(top_k_ranked(rows, order, largest[job]), job, rows.columns))
     if "genre_list" in largest:
-        wanted = valid.where(F.col("job_name") == F.lit("genre_list")).select(
-            "request_id", F.lit(MAX_INT).alias("top_n")
-        )
-        genres = explode_genres(movies).distinct()
-        ranked = _ranked_json(rank_rows(genres, [F.col("genre").asc()]), ["genre"]).checkpoint()
-        answers.append(_prefix_answers(wanted, ranked, "genre_list"))
-
-    search = _genre_search_answers(validated, movies)
-    answers.append(
-        search.select(
-            "request_id",
-            F.lit("movies_by_genre").alias("job_name"),
-            F.col("rank").alias("row_no"),
-            F.to_json(F.struct(*GENRE_SEARCH_COLUMNS)).alias("json"),
-        )
-    )
-    director = _director_answers(validated, movies, largest.get("top_actors_for_director") or 0)
-    answers.append(
-        director.select(
-            "request_id",
-            F.lit("top_actors_for_director").alias("job_name"),
-            F.col("rank").alias("row_no"),
-            F.to_json(F.struct("actor_name", "gross", "qtd_movies")).alias("json"),
-        )
-    )
-
-    # Every export request returns all client rows. Rows are spread over
-    # client_buckets buckets (by default one per core of the session) and each
-    # request joins every bucket, so the copies are made in parallel.
-    if client_buckets is None:
-        client_buckets = max(64, spark.sparkContext.defaultParallelism)
-    exports = valid.where(F.col("job_name") == F.lit("export_client_cities")).select(
-        "request_id", F.explode(F.sequence(F.lit(0), F.lit(client_buckets - 1))).alias("bucket")
-    )
-    client_rows = clients.select(
-        F.pmod(F.xxhash64("idcli", "cidade"), F.lit(client_buckets)).cast("int").alias("bucket"),
-        F.to_json(F.struct("idcli", "cidade")).alias("json"),
-    )
-    answers.append(
-        exports.join(client_rows, "bucket").select(
-            "request_id",
-            F.lit("export_client_cities").alias("job_name"),
-            F.lit(None).cast("int").alias("row_no"),
-            "json",
-        )
-    )
-    return reduce(DataFrame.unionByName, answers)
+        genres = rank_rows(explode_genres(movies).distinct(), [F.col("genre").asc()])
+        results.append(_answer(genres, "genre_list", ["genre"]))
+    if "movies_by_genre" in largest:
+        found = search_answers(_searches(valid).select("genre").distinct(), movies)
+        results.append(_answer(found, "movies_by_genre", GENRE_SEARCH_COLUMNS, "genre"))
+    if "top_actors_for_director" in largest:
+        ranked = director_rankings(_director_questions(valid), movies)
+        results.append(_answer(ranked, "top_actors_for_director", ["actor_name", "gross", "qtd_movies"], "director_name"))
+    if "export_client_cities" in largest:
+        results.append(_answer(clients, "export_client_cities", ["idcli", "cidade"], row_no=None))
+    return reduce(DataFrame.unionByName, results)
 
 
 def movie_sql_view(movies: DataFrame, sql: str, args: dict | None = None, view: str = "movie_rows") -> DataFrame:
@@ -453,10 +421,9 @@ def _json_sql(columns: list[tuple[str, bool]], alias: str = "") -> str:
 
 def _ranked_answer_sql(job: str, relation: str, order: str, columns: list[tuple[str, bool]]) -> str:
     return f"""
-SELECT v.request_id, '{job}' AS job_name, CAST(r.rank AS INTEGER) AS row_no, r.json
-FROM (SELECT request_id, top_n FROM valid WHERE job_name = '{job}') v
-JOIN (SELECT row_number() OVER (ORDER BY {order}) AS rank, {_json_sql(columns, "x")} AS json
-      FROM ({relation}) x) r ON r.rank <= v.top_n"""
+SELECT NULL, '{job}', NULL, NULL, CAST(rank AS INTEGER), json
+FROM (SELECT row_number() OVER (ORDER BY {order}) AS rank, {_json_sql(columns, "x")} AS json FROM ({relation}) x)
+WHERE rank <= (SELECT max(top_n) FROM valid WHERE job_name = '{job}')"""
 
 
 _GENRE_SEARCH_JSON = [("movie_title", False), ("title_year", False), ("gross", False), ("genres", False),
@@ -464,7 +431,10 @@ _GENRE_SEARCH_JSON = [("movie_title", False), ("title_year", False), ("gross", F
 
 ANSWER_REPORT_REQUESTS_SQL = f"""
 WITH valid AS (SELECT * FROM ({VALIDATE_REPORT_REQUESTS_SQL}) WHERE valid)
-{_ranked_answer_sql(
+SELECT request_id, job_name, coalesce(director, genre) AS asked, top_n, CAST(NULL AS INTEGER) AS row_no,
+       CAST(NULL AS VARCHAR) AS json
+FROM valid
+UNION ALL {_ranked_answer_sql(
     "top_grossing_movies",
     "SELECT DISTINCT movie_title, title_year, gross, movie_imdb_link FROM movie_metadata",
     "gross DESC NULLS LAST, movie_title NULLS FIRST, title_year NULLS FIRST, movie_imdb_link NULLS FIRST",
@@ -491,21 +461,19 @@ UNION ALL {_ranked_answer_sql(
     [("actor_name", False), ("gross", False), ("qtd_movies", False)],
 )}
 UNION ALL
-SELECT v.request_id, 'genre_list' AS job_name, CAST(g.rank AS INTEGER) AS row_no, g.json
-FROM (SELECT request_id FROM valid WHERE job_name = 'genre_list') v,
-     (SELECT row_number() OVER (ORDER BY genre) AS rank, {_json_sql([("genre", False)])} AS json
-      FROM ({mr.GENRE_LIST_SQL.replace("ORDER BY genre", "")})) g
+SELECT NULL, 'genre_list', NULL, NULL, CAST(row_number() OVER (ORDER BY genre) AS INTEGER), {_json_sql([("genre", False)])}
+FROM ({mr.GENRE_LIST_SQL.replace("ORDER BY genre", "")})
+WHERE EXISTS (SELECT 1 FROM valid WHERE job_name = 'genre_list')
 UNION ALL
-SELECT request_id, 'movies_by_genre' AS job_name, rank AS row_no, {_json_sql(_GENRE_SEARCH_JSON)} AS json
-FROM ({GENRE_SEARCH_REQUESTS_SQL.format(n=20)})
+SELECT DISTINCT ON (v.genre, a.rank) NULL, 'movies_by_genre', v.genre, NULL, a.rank, {_json_sql(_GENRE_SEARCH_JSON, "a")}
+FROM ({GENRE_SEARCH_REQUESTS_SQL.format(n=20)}) a JOIN valid v USING (request_id)
 UNION ALL
-SELECT request_id, 'top_actors_for_director' AS job_name, rank AS row_no,
-       {_json_sql([("actor_name", False), ("gross", False), ("qtd_movies", False)])} AS json
-FROM ({DIRECTOR_ACTOR_REQUESTS_SQL})
+SELECT DISTINCT ON (v.director, a.rank) NULL, 'top_actors_for_director', v.director, NULL, a.rank,
+       {_json_sql([("actor_name", False), ("gross", False), ("qtd_movies", False)], "a")}
+FROM ({DIRECTOR_ACTOR_REQUESTS_SQL}) a JOIN valid v USING (request_id)
 UNION ALL
-SELECT v.request_id, 'export_client_cities' AS job_name, CAST(NULL AS INTEGER) AS row_no,
-       {_json_sql([("idcli", False), ("cidade", False)], "c")} AS json
-FROM (SELECT request_id FROM valid WHERE job_name = 'export_client_cities') v, client_registry c
+SELECT NULL, 'export_client_cities', NULL, NULL, NULL, {_json_sql([("idcli", False), ("cidade", False)], "c")}
+FROM client_registry c WHERE EXISTS (SELECT 1 FROM valid WHERE job_name = 'export_client_cities')
 """
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import movie_reports as mr
 from marquee.plans import requests as rq
@@ -84,10 +85,16 @@ def test_answers_match_each_report_run_alone(small, monkeypatch, in_memory_limit
 
     monkeypatch.setattr(relational, "TOP_K_IN_MEMORY", in_memory_limit)
     requests, movies, clients = small
-    answers = rq.answer_report_requests(requests, movies, clients)
-    got: dict[int, list] = {}
-    for r in answers.collect():
-        got.setdefault(r["request_id"], []).append((r["row_no"], r["json"]))
+    rows = rq.answer_report_requests(requests, movies, clients).collect()
+    asked = {r["request_id"]: r for r in rows if r["request_id"] is not None}
+    answers: dict[tuple, list] = {}
+    for r in rows:
+        if r["request_id"] is None:
+            answers.setdefault((r["job_name"], r["asked"]), []).append((r["row_no"], r["json"]))
+    got = {
+        i: [(n, j) for n, j in answers.get((r["job_name"], r["asked"]), []) if r["top_n"] is None or n <= r["top_n"]]
+        for i, r in asked.items()
+    }
     valid = rq.validate_requests(requests).where("valid").collect()
     reports = {
         "top_grossing_movies": mr.top_grossing_movies,
@@ -115,3 +122,36 @@ def test_answers_match_each_report_run_alone(small, monkeypatch, in_memory_limit
             assert sorted(j for _, j in rows) == sorted(alone)
     invalid = {r["request_id"] for r in rq.validate_requests(requests).where("not valid").collect()}
     assert not invalid & set(got)
+
+
+def test_repeated_questions_add_only_request_rows(spark, small):
+    requests, movies, clients = small
+    again = [requests.withColumn("request_id", F.col("request_id") + F.lit(k * 10**9)) for k in range(3)]
+    once = rq.answer_report_requests(requests, movies, clients)
+    thrice = rq.answer_report_requests(again[0].union(again[1]).union(again[2]), movies, clients)
+    assert thrice.where("request_id IS NULL").count() == once.where("request_id IS NULL").count()
+    assert thrice.where("request_id IS NOT NULL").count() == 3 * once.where("request_id IS NOT NULL").count()
+
+
+def test_a_huge_director_request_leaves_the_others_right(spark, small):
+    """One director has more actors than Spark cuts a group to by itself."""
+    _, movies, _ = small
+    made = movies.limit(1).drop("director_name", "actor_1_name", "actor_2_name", "actor_3_name", "gross").crossJoin(
+        spark.range(1200).selectExpr("'Dee' AS director_name", "concat('a', id) AS actor_1_name", "id AS gross")
+        .unionByName(spark.range(3).selectExpr("'Eve' AS director_name", "concat('b', id) AS actor_1_name", "id AS gross"))
+    )
+    made = made.withColumns({"actor_2_name": F.col("actor_1_name"), "actor_3_name": F.col("actor_1_name")}).select(*movies.columns)
+    bodies = ["params = Dee;2147483647", "params = Dee;2", "params = Eve;2", "params = Eve;0", "params = Eve;9"]
+    asked = spark.createDataFrame(
+        [(i, T0, T0, "top_actors_for_director", body, "ctx") for i, body in enumerate(bodies)], REQUEST_SCHEMA
+    )
+    answers = rq.director_actor_requests(asked, made)
+    assert dict(answers.dtypes)["rank"] == "int"
+    got: dict[int, dict] = {}
+    for r in answers.collect():
+        got.setdefault(r["request_id"], {})[r["rank"]] = r["actor_name"]
+    assert got[0] == {i + 1: f"a{1199 - i}" for i in range(1200)}
+    assert got[1] == {1: "a1199", 2: "a1198"}
+    assert got[2] == {1: "b2", 2: "b1"}
+    assert 3 not in got
+    assert got[4] == {1: "b2", 2: "b1", 3: "b0"}
