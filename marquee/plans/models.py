@@ -3,24 +3,23 @@
 Both models train and score on Spark over the distinct movie rows. The gross
 model is a Spark ML linear regression on the log scale. The genre model is
 a naive Bayes classifier per genre whose counts are plain grouped
-aggregations with keyword selection by a significance test, so training is
-one pass over the rows and only the per-genre priors (one number per genre)
-come back to the driver.
+aggregations with keyword selection by a significance test. Its tables stay
+distributed, however many genres and keywords there are.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.splitting import genre_tokens
-from marquee.operators.relational import dedup_rows
+from marquee.operators.relational import dedup_rows, join_hot_keys
+from marquee.session import saved
 
 
 def holdout_flag(key: Column, test_fraction: float, seed: int) -> Column:
@@ -33,6 +32,10 @@ def holdout_flag(key: Column, test_fraction: float, seed: int) -> Column:
 
 GROSS_FEATURES = ["log_budget", "has_budget", "log_votes", "has_votes", "year", "has_year", "genre_vec"]
 
+# Genre tokens are hashed to this many slots, so the model's size is fixed and
+# no rare token is left out.
+GENRE_SLOTS = 1 << 12
+
 
 def gross_features(movies: DataFrame) -> DataFrame:
     """Distinct movie rows with the regression's inputs and log-scale label."""
@@ -64,9 +67,9 @@ def fit_gross_model(features: DataFrame, reg_param: float = 0.01) -> PipelineMod
     """Fit log(1 + gross) on budget, votes, year and genres (rows with gross)."""
     estimator = Pipeline(
         stages=[
-            CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0),
+            HashingTF(inputCol="genre_list", outputCol="genre_vec", binary=True, numFeatures=GENRE_SLOTS),
             VectorAssembler(inputCols=GROSS_FEATURES, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="l-bfgs"),
         ]
     )
     return estimator.fit(features.where(F.col("label").isNotNull()))
@@ -134,22 +137,30 @@ class GenreModel:
     n_kg of them with g, adds log P(k|g) - log P(k|not g) to g's log odds,
     but only when n_kg is at least ``MIN_Z`` standard deviations from its
     count under independence (n_k N_g / N). Other keywords add nothing, so
-    with no informative keyword a row gets its genres' prior odds. The
-    evidence table (``weights``) stays distributed; the per-genre priors are
-    the model's own small state.
+    with no informative keyword a row gets its genres' prior odds.
+
+    ``priors`` holds g and its prior log odds; ``weights`` the selected pairs
+    k, g with their weight and g's prior.
     """
 
-    labels: list[str]
-    prior_log_odds: list[float]
+    priors: DataFrame
     weights: DataFrame
 
+    def usual(self) -> Column:
+        """The genres that more than half of the rows have. They are fewer than
+        twice the genres of an average row."""
+        return self.priors.where("prior > 0").agg(F.collect_list("g")).scalar()
+
 
 def fit_genre_model(docs: DataFrame) -> GenreModel:
     """Train on rows with ``keywords`` and ``labels`` array columns."""
     a = SMOOTHING
-    n_docs = docs.count()
-    label_rows = docs.select(F.explode("labels").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n_g"))
-    labels = sorted((r["g"], r["n_g"]) for r in label_rows.collect())
+    n_docs = F.lit(float(docs.count()))
+    n_g = F.col("n_g").cast("double")
+    priors = (
+        docs.select(F.explode("labels").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n_g"))
+        .withColumn("prior", F.log((n_g + a) / (n_docs - n_g + a)))
+    )
     kw_rows = docs.select(F.explode("keywords").alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n_k"))
     pairs = (
         docs.select(F.explode("keywords").alias("k"), "labels")
@@ -157,87 +168,73 @@ def fit_genre_model(docs: DataFrame) -> GenreModel:
         .groupBy("k", "g")
         .agg(F.count(F.lit(1)).alias("n_kg"))
     )
-    n_g = F.col("n_g").cast("double")
-    m_g = F.lit(float(n_docs)) - n_g
-    share = n_g / F.lit(float(max(n_docs, 1)))
-    expected = F.col("n_k") * share
+    share = n_g / n_docs
     spread = F.sqrt(F.col("n_k") * share * (F.lit(1.0) - share))
-    z = F.try_divide(F.col("n_kg") - expected, spread)
-    weight = F.log((F.col("n_kg") + a) / (n_g + 2 * a)) - F.log((F.col("n_k") - F.col("n_kg") + a) / (m_g + 2 * a))
-    # The genre table has one row per genre, the model's own size.
-    label_df = docs.sparkSession.createDataFrame(labels, "g string, n_g long")
-    weights = (
-        pairs.join(kw_rows, "k")
-        .join(F.broadcast(label_df), "g")
-        .where(F.abs(F.coalesce(z, F.lit(0.0))) >= F.lit(MIN_Z))
-        .select("k", "g", weight.alias("weight"))
-    )
-    prior = [math.log((count + a) / (n_docs - count + a)) for _, count in labels]
-    return GenreModel(labels=[g for g, _ in labels], prior_log_odds=prior, weights=weights)
+    z = F.try_divide(F.col("n_kg") - F.col("n_k") * share, spread)
+    weight = F.log((F.col("n_kg") + a) / (n_g + 2 * a)) - F.log((F.col("n_k") - F.col("n_kg") + a) / (n_docs - n_g + 2 * a))
+    # A common genre meets most keywords, so its pairs are spread.
+    counted = join_hot_keys(pairs.join(kw_rows, "k"), priors, ["g"], ["k"])
+    weights = counted.where(F.abs(F.coalesce(z, F.lit(0.0))) >= F.lit(MIN_Z)).select("k", "g", weight.alias("weight"), "prior")
+    return GenreModel(priors.select("g", "prior"), weights)
 
 
 def predict_genres(model: GenreModel, docs: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``predicted_genres`` (genres with log odds above 0) per doc."""
-    evidence = (
-        docs.select(key, F.explode("keywords").alias("k"))
-        .join(model.weights, "k")
+    """``key`` and ``predicted_genres`` (genres with log odds above 0, sorted)
+    of each of the ``docs``, whose keys are distinct."""
+    odds = (
+        join_hot_keys(docs.select(key, F.explode("keywords").alias("k")), model.weights, ["k"], [key])
         .groupBy(key, "g")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("g", "weight"))).alias("evidence"))
+        .agg((F.sum("weight") + F.max("prior")).alias("odds"))
+    )
+    decided = odds.groupBy(key).agg(
+        F.collect_list(F.when(F.col("odds") > 0, F.col("g"))).alias("likely"),
+        F.collect_list(F.when(F.col("odds") <= 0, F.col("g"))).alias("unlikely"),
     )
-    labels = F.array(*[F.lit(g) for g in model.labels]).cast("array<string>")
-    prior = F.array(*[F.lit(v) for v in model.prior_log_odds]).cast("array<double>")
-    scored = docs.select(key).join(evidence, key, "left")
+    none = F.array().cast("array<string>")
+    scored = docs.select(key).join(decided, key, "left").withColumn("usual", model.usual())
+    rest = F.array_except("usual", F.coalesce("unlikely", none))
+    return scored.select(key, F.array_sort(F.array_union(rest, F.coalesce("likely", none))).alias("predicted_genres"))
 
-    def log_odds(g: Column, i: Column) -> Column:
-        return prior[i] + F.coalesce(F.element_at(F.col("evidence"), g), F.lit(0.0))
 
-    return scored.select(key, F.filter(labels, lambda g, i: log_odds(g, i) > F.lit(0.0)).alias("predicted_genres"))
+def keyword_rows(movies: DataFrame) -> DataFrame:
+    """Distinct movie rows that have keywords, saved for the steps that read them."""
+    rows = dedup_rows(movies).where(F.col("plot_keywords").isNotNull())
+    return saved(rows.select("movie_imdb_link", "movie_title", "genres", "plot_keywords"), "keyword-rows")
 
 
-def genre_docs(movies: DataFrame) -> DataFrame:
-    """Distinct movie rows with keywords and genres, as arrays."""
-    rows = dedup_rows(movies).where(F.col("plot_keywords").isNotNull() & F.col("genres").isNotNull())
-    return rows.select(
-        F.xxhash64(*[F.col(c) for c in rows.columns]).alias("row_key"),
-        "movie_imdb_link",
-        "movie_title",
-        "genres",
-        keyword_set().alias("keywords"),
-        genre_set().alias("labels"),
+def genre_docs(rows: DataFrame) -> DataFrame:
+    """Rows with genres: the movie, its keyword text, and keywords and genres as arrays."""
+    return rows.where(F.col("genres").isNotNull()).select(
+        "movie_imdb_link", "movie_title", "plot_keywords", keyword_set().alias("keywords"), genre_set().alias("labels")
     )
 
 
 def genre_from_keywords_model(movies: DataFrame) -> DataFrame:
     """Train on every distinct row with keywords and genres, and predict the
-    genres of every distinct row that has keywords."""
-    docs = genre_docs(movies)
-    model = fit_genre_model(docs)
-    rows = dedup_rows(movies).where(F.col("plot_keywords").isNotNull())
-    targets = rows.select(
-        F.xxhash64(*[F.col(c) for c in rows.columns]).alias("row_key"),
-        "movie_imdb_link",
-        "movie_title",
-        "genres",
-        keyword_set().alias("keywords"),
+    genres of every distinct row that has keywords.
+
+    A prediction depends on the keywords alone, so each keyword text is scored
+    once."""
+    rows = keyword_rows(movies)
+    model = fit_genre_model(genre_docs(rows))
+    texts = rows.select("plot_keywords").distinct().withColumn("keywords", keyword_set())
+    predicted = predict_genres(model, texts, "plot_keywords")
+    return join_hot_keys(rows, predicted, ["plot_keywords"], ["movie_imdb_link", "movie_title"]).select(
+        "movie_imdb_link", "movie_title", "genres", "predicted_genres"
     )
-    predicted = predict_genres(model, targets.select("row_key", "keywords").distinct(), "row_key")
-    return targets.join(predicted, "row_key").select("movie_imdb_link", "movie_title", "genres", "predicted_genres")
 
 
 def evaluate_genre_model(movies: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Held-out micro-averaged precision, recall and F1, and the per-genre
     accuracy, beside a baseline that predicts each genre by its prior alone."""
-    docs = genre_docs(movies)
-    held = holdout_flag(F.col("row_key"), test_fraction, seed)
+    docs = genre_docs(keyword_rows(movies))
+    held = holdout_flag(F.struct("movie_imdb_link", "movie_title"), test_fraction, seed)
     train, test = docs.where(~held), docs.where(held)
     model = fit_genre_model(train)
-    predicted = predict_genres(model, test.select("row_key", "keywords"), "row_key")
-    truth = test.select("row_key", "labels").join(predicted, "row_key")
-    prior_only = [g for g, p in zip(model.labels, model.prior_log_odds) if p > 0]
-    baseline = F.array(*[F.lit(g) for g in prior_only]).cast("array<string>")
-    n_labels = len(model.labels)
+    predicted = predict_genres(model, test.select("plot_keywords", "keywords").distinct(), "plot_keywords")
+    truth = join_hot_keys(test.select("plot_keywords", "labels"), predicted, ["plot_keywords"], ["labels"])
+    truth = truth.withColumn("usual", model.usual())
+    n_labels = model.priors.count()
 
     def stats(pred: Column, name: str) -> list[Column]:
         tp = F.sum(F.size(F.array_intersect(pred, "labels")))
@@ -251,5 +248,5 @@ def evaluate_genre_model(movies: DataFrame, test_fraction: float = 0.2, seed: in
         ]
 
     return truth.agg(
-        F.count(F.lit(1)).alias("test_rows"), *stats(F.col("predicted_genres"), "model"), *stats(baseline, "baseline")
+        F.count(F.lit(1)).alias("test_rows"), *stats(F.col("predicted_genres"), "model"), *stats(F.col("usual"), "baseline")
     )
