@@ -46,25 +46,21 @@ def conflicting_movie_versions(movies: DataFrame) -> DataFrame:
     """For links whose rows disagree: the number of versions and, in column
     order, the columns whose values differ.
 
-    Versions are counted per link first, a cheap fixed-width aggregate; the
-    exact per-column comparison (min, max and null counts, text compared
-    exactly) then runs only over the rows of links with several versions.
-    Both steps read the same deduplicated rows, whose shuffle Spark reuses.
+    Links with a single row are left out by the link column alone, so few rows
+    reach the dedup over all columns and the exact per-column comparison (min,
+    max and null counts, text compared exactly).
     """
     columns = [c for c in MOVIE_COLUMNS if c in movies.columns]
-    rows = dedup_rows(movies.where(F.col("movie_imdb_link").isNotNull()))
-    several = (
-        rows.groupBy("movie_imdb_link")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") > 1)
-    )
+    linked = movies.where(F.col("movie_imdb_link").isNotNull())
+    several = linked.groupBy("movie_imdb_link").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("movie_imdb_link")
     per_link = (
-        rows.join(several.select("movie_imdb_link"), "movie_imdb_link", "left_semi")
+        dedup_rows(linked.join(several, "movie_imdb_link", "left_semi"))
         .groupBy("movie_imdb_link")
         .agg(
             F.count(F.lit(1)).alias("versions"),
             *[_differs(c).alias(f"d_{i}") for i, c in enumerate(columns)],
         )
+        .where("versions > 1")
     )
     flags = F.array(*[F.when(F.col(f"d_{i}"), F.lit(c)) for i, c in enumerate(columns)])
     return per_link.select(

@@ -22,3 +22,11 @@ def test_writes_the_whole_result(spark, data_root, tmp_path):
     out = str(tmp_path / "genres")
     assert main(["movies_matching_genre", f"{data_root}/sf0.001", "genre=Drama", "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_runs_a_report_over_a_csv_file(spark, data_root, tmp_path, capsys):
+    csv = str(tmp_path / "movies")
+    spark.read.parquet(f"{data_root}/sf0.001/movie_metadata.parquet").write.csv(csv, header=True)
+    assert main(["top_directors", csv, "n=2", "--files"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 2 and "director_name" in lines[0]
