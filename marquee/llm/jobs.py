@@ -1,5 +1,5 @@
 """Corpus jobs over a folder of tables: ``documents.parquet``, ``labels.parquet``
-and ``benchmark.parquet``. Each returns one row per document."""
+and ``benchmark.parquet``. Most return one row per document."""
 
 from __future__ import annotations
 
@@ -15,8 +15,10 @@ from marquee.llm import (
     mixture,
     near_duplicates,
     piece_counts,
+    quality,
     secrets,
     shuffled_shards,
+    source_divergence,
     token_shards,
     toxicity,
 )
@@ -134,3 +136,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     found = licenses.find_licenses(_table(spark, data_dir, "documents"), keep=["doc_id"])
     surest = F.array_max(F.transform("licenses", lambda x: F.struct(x["score"], x["license"])))
     return found.select("row.doc_id", surest["license"].alias("license"), surest["score"].alias("score"), "licenses")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    network = quality.train(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    return quality.score_quality(docs, network, keep=["doc_id"]).select("row.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set them off."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
