@@ -144,12 +144,14 @@ def contaminated() -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without the contaminated texts."""
+    """The rows of ``docs``, all columns, without the contaminated texts. Null and
+    empty texts stay, and so do all copies of a row that stays."""
     return find_benchmark_passages(docs, benchmark).where(~contaminated()).select("row.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """All rows of ``docs`` with every benchmark passage cut out of ``text``."""
+    """All rows of ``docs`` with every benchmark passage cut out of ``text``; nulls
+    and texts without one stay as they are."""
     found = find_benchmark_passages(docs, benchmark)
     rest = F.expr(
         """array_join(transform(sequence(0, size(spans)), i -> cast(substring(

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from marquee.operators.relational import join_hot_keys
 from marquee.session import saved
 
+#: Blocks that the source with the smallest target gets at least, if it has so many words.
+LEAST_BLOCKS = 100
 #: Rows that a running sum over the documents of a source takes at a time, about.
 GROUP_ROWS = 20_000
 
@@ -125,7 +127,8 @@ def mix_sources(
     ``taken`` (words of the document in the mix, repeats counted), ``shard_words``
     (the same for each shard) and ``copies`` (how often the document is in the
     mix when the two or so per source that a block's end cuts are rounded to
-    whole ones). ``most`` is how often a document is used at most. Documents
+    whole ones). ``most`` is how often a document is used at most. Blocks have
+    ``block`` words, or fewer where a source's target is small. Documents
     without words take no part and have 0 copies. The result depends on the rows
     and the parameters only.
     """
@@ -137,6 +140,8 @@ def mix_sources(
     measured = saved(placed.groupBy("key", "source", "place").agg(F.sum("size").alias("size")), "mixture-sizes")
     sizes = measured.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weights, share, most), "mixture-targets")
+    smallest = targets.where("target > 0").agg(F.min("target")).first()[0]
+    block = max(1, min(block, int((smallest or 0) / LEAST_BLOCKS)))
     ends = _block_ends(measured.where("size > 0"), block_quotas(targets, shards, block), targets, block, most)
     plan = saved(targets.join(ends, "key", "left").drop("number"), "mixture-plan")
     words_before = (
@@ -158,6 +163,7 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix as rows of ``docs``, all columns, whole documents, repeats included."""
+    """The mix as rows of ``docs``, all columns, whole documents, repeats included.
+    Documents without words, nulls among them, are not in it."""
     times = F.explode(F.expr("array_repeat(row, copies)")).alias("row")
     return mix_sources(docs, **settings).where("copies > 0").select(times).select("row.*")

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from marquee.llm.rows import map_texts
 
 WORD = re.compile(rb" ?\S+|\s+(?!\S)|\s+")
-#: Words whose count a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words whose count a task remembers before it starts afresh, and the bytes of the
+#: longest. Longer ones hardly recur.
+REMEMBERED, LONGEST = 500_000, 64
 
 
 class PieceCounter(dict):
@@ -73,9 +74,11 @@ class PieceCounter(dict):
         return pieces
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = pieces = self.count(word)
+        pieces = self.count(word)
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = pieces
         return pieces
 
 

@@ -43,8 +43,9 @@ PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: whole parts, and quicker to find.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Parts whose ids a process remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Stretches and parts whose ids a process remembers before it starts afresh, and the
+#: characters of the longest. Longer ones hardly recur.
+REMEMBERED, LONGEST = 300_000, 40
 
 
 def parts_of(stretch: str) -> list[str]:
@@ -108,7 +109,7 @@ class Encoder:
     """From texts to their ids as bytes, by a tokenizer's JSON.
 
     Special tokens' names in a text are ordinary text. A byte-level tokenizer's
-    parts are encoded once and remembered.
+    short parts are encoded once and remembered, also for the process's next task.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -140,7 +141,11 @@ class Encoder:
         parts = list({part for parts in new.values() for part in parts if part not in known})
         known.update(zip(parts, self._whole(parts)))
         known.update((s, b"".join([known[p] for p in parts])) for s, parts in new.items() if len(parts) > 1)
-        return [b"".join(map(known.__getitem__, own)) for own in stretches]
+        encoded = [b"".join(map(known.__getitem__, own)) for own in stretches]
+        for part in {*parts, *new}:
+            if len(part) > LONGEST:
+                del known[part]
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -153,7 +158,8 @@ def encoder(tokenizer: str) -> Encoder:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder)
+    # Spark's names for S3 have another letter.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, shard_bytes: int = 32 << 20) -> DataFrame:
@@ -163,7 +169,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     Each text's ids are followed by ``end_id``, so null and empty texts have one
     id. Order is by doc_id, nulls first, then by text, so rows that repeat a
     doc_id follow each other. ``shard_bytes`` is the text that goes to one shard.
-    Returns the manifest: per shard its number, files, texts and ids.
+    Returns the manifest: per shard its number, files, texts, ids and range of keys.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_KEY)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -184,15 +190,13 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 keys.append(batch.column("key").to_numpy())
                 for ids in encode(batch.column("text").to_pylist()):
                     lengths.append(out.write(ids + end) // encode.type.itemsize)
-        # The process may serve other jobs next, which need the memory.
-        encode.known.clear()
         if not lengths:
             files.delete_file(f"{path}/{name}.ids")
             return
         key = np.concatenate(keys)
         ends = np.cumsum(lengths)
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        index = KeyIndex.build(key[first], np.column_stack([first, np.append(first[1:], len(key))]))
+        index = KeyIndex.build(key[first], np.column_stack([first, np.append(first[1:], len(key)), np.arange(len(first))]))
         held = io.BytesIO()
         np.savez(
             held, keys=key[first], ends=ends, fingerprints=index.fingerprints, values=index.values,
@@ -200,11 +204,13 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         )
         with files.open_output_stream(f"{path}/{name}.index") as out:
             out.write(held.getbuffer())
-        yield pa.RecordBatch.from_pylist([{"shard": task.partitionId(), "file": name, "n_texts": len(key), "n_ids": int(ends[-1])}])
+        yield pa.RecordBatch.from_pylist(
+            [{"shard": task.partitionId(), "file": name, "n_texts": len(key), "n_ids": int(ends[-1]), "first_key": int(key[0]), "last_key": int(key[-1])}]
+        )
 
     shards = total // shard_bytes + 1
     ordered = texts.repartitionByRange(shards, "key", F.xxhash64("text")).sortWithinPartitions("key", "text")
-    ordered.mapInArrow(write, "shard bigint, file string, n_texts bigint, n_ids bigint").write.parquet(f"{folder}/manifest")
+    ordered.mapInArrow(write, "shard bigint, file string, n_texts bigint, n_ids bigint, first_key bigint, last_key bigint").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -222,10 +228,14 @@ class Shard:
 
     def places(self, keys: np.ndarray) -> list[list[tuple[int, int]]]:
         """For each key, the first id and the end of each of its texts."""
-        found, texts = self.index.find(np.asarray(keys, dtype=np.int64))
+        keys = np.asarray(keys, dtype=np.int64)
+        found, texts = self.index.find(keys)
+        # A stranger's fingerprint may equal a key's, so the whole key decides.
+        if found.any():
+            found &= self.keys[texts[:, 2]] == keys
         return [
-            [(int(self.ends[i - 1]) if i else 0, int(self.ends[i])) for i in range(*span)] if there else []
-            for there, span in zip(found, texts.tolist())
+            [(int(self.ends[i - 1]) if i else 0, int(self.ends[i])) for i in range(first, stop)] if there else []
+            for there, (first, stop, _) in zip(found, texts.tolist())
         ]
 
     def ids_at(self, ids: pa.NativeFile, start: int, stop: int) -> np.ndarray:
@@ -240,6 +250,17 @@ class Shard:
             return [self.ids_at(ids, a, b) for a, b in places]
 
 
+def find_tokens(spark: SparkSession, folder: str, key: int | None) -> list[np.ndarray]:
+    """The ids of every text with this key, from whichever shards of ``folder`` hold it.
+
+    Only the manifest, one row per shard, and the shards whose keys span this one are
+    read; texts that share a key may lie in two or more. An unknown key has none.
+    """
+    at = NULL_KEY if key is None else key
+    shards = spark.read.parquet(f"{folder}/manifest").where((F.col("first_key") <= at) & (F.col("last_key") >= at)).orderBy("shard")
+    return [ids for row in shards.select("file").collect() for ids in Shard(folder, row["file"]).read(key)]
+
+
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every text of the shards in ``folder``, looked up by key: ``doc_id``,
     ``start`` (ids of all texts before it), ``n_tokens`` and ``ids_crc32`` (of

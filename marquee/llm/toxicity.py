@@ -68,16 +68,17 @@ def rising_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 def _word_scores(texts: pa.Array, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     words = hash_words(texts)
-    base = words.at[words.text_of()]
+    text_of = words.text_of()
+    base = words.at[text_of]
     own = scores[(words.hashes & np.uint64(TABLE - 1)).astype(np.int64)]
-    own[1:][words.hashes[1:] == words.hashes[:-1]] = 0
+    own[1:][(words.hashes[1:] == words.hashes[:-1]) & (text_of[1:] == text_of[:-1])] = 0
     return words.first, own - np.float32(DRIFT), words.start - base, words.end - base
 
 
 def _distinct_examples(texts: DataFrame) -> DataFrame:
     """Labelled texts without most near copies, whose common words would seem to
     mark their label: of texts with the same smallest run of five words, one
-    stays for each label."""
+    stays for each label, always the same."""
 
     def smallest(batch: pa.RecordBatch) -> list[pa.Array]:
         words = hash_words(batch.column("text"))
@@ -87,7 +88,8 @@ def _distinct_examples(texts: DataFrame) -> DataFrame:
         return [pa.array(np.array(runs, dtype=np.uint64).view(np.int64))]
 
     marked = map_texts(texts, smallest, "smallest bigint").select("row.text", "row.toxic", "smallest")
-    return marked.dropDuplicates(["smallest", "toxic"]).select("text", "toxic")
+    one = F.min(F.struct(F.xxhash64("text"), "text"))["text"]
+    return marked.groupBy("smallest", "toxic").agg(one.alias("text")).select("text", "toxic")
 
 
 def _word_counts(examples: DataFrame) -> np.ndarray:
@@ -135,8 +137,9 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = 20_000) -> Toxicit
     documents they name.
 
     At most ``examples`` labels are used, picked by a hash of the doc_id, so the
-    work on the labelled texts is bounded. Null labels are left out. Without
-    labels of both kinds every text scores close to 0.
+    work on the labelled texts is bounded; of near copies with one label a single text
+    counts. Null labels are left out. Without labels of both kinds every text scores
+    close to 0. The same rows give the same model.
     """
     picked = (
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
@@ -206,5 +209,6 @@ def find_passages(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs``, all columns, that score below ``threshold``."""
+    """The rows of ``docs``, all columns, that score below ``threshold``. Null and
+    empty texts stay, and so do all copies of a row that stays."""
     return find_passages(docs, model).where(F.col("score") < threshold).select("row.*")

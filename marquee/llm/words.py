@@ -24,7 +24,18 @@ _IS_WORD = (
     | (_BYTES >= 0x80)
 )
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
+#: Values that are summed up at once, so that working arrays stay small.
+_BLOCK = 1 << 16
+
+
+def _powers(base: int) -> np.ndarray:
+    """The first powers of a number modulo 2**64, one more than a block has values."""
+    steps = np.full(_BLOCK + 1, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_POWERS, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
 
 
 @dataclass(frozen=True)
@@ -44,20 +55,6 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the base and of its inverse modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, 2 * len(_powers[0]))
-        steps = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            step = np.full(size, base, dtype=np.uint64)
-            step[0] = 1
-            steps.append(np.multiply.accumulate(step))
-        _powers = steps[0], steps[1]
-    return _powers[0][:n], _powers[1][:n]
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -65,12 +62,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair, in time linear in the input."""
-    power, inverse = _powers_to(len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power[:-1], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start])
+def _range_sum(values: np.ndarray, plus: int) -> int:
+    """The sum behind the hash of one long range, a block at a time."""
+    total = 0
+    for at in range(0, len(values), _BLOCK):
+        part = values[at : at + _BLOCK].astype(np.uint64) + np.uint64(plus)
+        total += int((part * _POWERS[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 2**64)
+    return total % 2**64
+
+
+def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, plus: int = 0) -> np.ndarray:
+    """Hash of ``values[start:end]``, each ``plus`` a number, for every pair; both grow
+    along the pairs. Takes time linear in the input, and memory for a block of it."""
+    hashes = np.empty(len(start), dtype=np.uint64)
+    done = 0
+    while done < len(start):
+        base = start[done]
+        stop = int(np.searchsorted(end, base + _BLOCK, side="right"))
+        if stop == done:  # one range that is longer than a block
+            hashes[done] = _range_sum(values[base : end[done]], plus)
+            done += 1
+            continue
+        part = values[base : end[stop - 1]].astype(np.uint64) + np.uint64(plus)
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * _POWERS[: len(part)], out=sums[1:])
+        first = start[done:stop] - base
+        hashes[done:stop] = (sums[end[done:stop] - base] - sums[first]) * _INVERSE[first]
+        done = stop
+    return mix(hashes)
 
 
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,14 +108,13 @@ def hash_words(texts: pa.Array) -> Words:
     data, at = column_bytes(texts)
     data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    np.take(_IS_WORD, data, out=inside[1:-1])
     # A word also starts at the first byte of a text and ends at its last.
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[at] = True
     start = np.flatnonzero(inside[1:] & (breaks | ~inside[:-1]))
     end = np.flatnonzero(inside[:-1] & (breaks | ~inside[1:]))
-    hashes = _range_hashes(data.astype(np.uint64) + np.uint64(1), start, end)
-    return Words(data, at, np.searchsorted(start, at), start, end, hashes)
+    return Words(data, at, np.searchsorted(start, at), start, end, _range_hashes(data, start, end, plus=1))
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +122,11 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.hashes) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    text_end = np.repeat(words.first[1:], np.diff(words.first))[:n]
-    start = np.flatnonzero(np.arange(n) + size <= text_end)
+    inside = np.ones(n, dtype=bool)
+    # The last words of a text, fewer than ``size``, start no run of their own.
+    ends = words.first[1:, None] - np.arange(1, size)
+    inside[ends[(ends >= words.first[:-1, None]) & (ends < n)]] = False
+    start = np.flatnonzero(inside)
     return start, _range_hashes(words.hashes, start, start + size)
 
 

@@ -171,3 +171,9 @@ def test_toxic_texts_held_out_of_training(spark):
     held = [(i, t) for i, t in labels if zlib.crc32(str(i).encode()) % 3 == 1]
     assert sum((score[i] >= 0.7) == bool(t) for i, t in held) >= 0.97 * len(held)
     assert score[None] < 0.5 and score[1000] < 0.5
+
+
+def test_a_toxicity_score_depends_on_its_own_text_only():
+    scores = np.arange(toxicity.TABLE, dtype=np.float32)
+    alone = toxicity._word_scores(pa.array(["bad"]), scores)[1]
+    assert toxicity._word_scores(pa.array(["bad", "bad", "so bad"]), scores)[1][1] == alone[0]
