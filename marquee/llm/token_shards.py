@@ -45,7 +45,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Stretches and parts whose ids a process remembers before it starts afresh, and the
 #: characters of the longest. Longer ones hardly recur.
-REMEMBERED, LONGEST = 300_000, 40
+REMEMBERED, LONGEST = 700_000, 40
 
 
 def parts_of(stretch: str) -> list[str]:
