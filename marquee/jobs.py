@@ -22,7 +22,9 @@ from marquee.plans import data_quality as dq
 from marquee.plans import grouped_reports as gr
 from marquee.plans import models as ml
 from marquee.plans import movie_reports as mr
+from marquee.plans import movie_versions as mv
 from marquee.plans import requests as rq
+from marquee.plans import similar_plots as sp
 from marquee.plans import text_reports as tr
 from marquee.session import ensure_checkpoint_dir, fresh_dir, local_path
 from marquee.sources import landed_lines as ll
@@ -455,12 +457,47 @@ def client_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.client_version_history(readers.read_input_table(spark, data_dir, "client_profiles"))
 
 
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all movie file deliveries, later ones included."""
+    lines = readers.read_input_table(spark, data_dir, "movie_csv_lines")
+    return lines.unionByName(readers.read_input_table(spark, data_dir, "movie_file_resends"))
+
+
 def movie_file_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie files that landed more than once, and whether their lines agree."""
-    lines = readers.read_input_table(spark, data_dir, "movie_csv_lines")
-    return ll.movie_file_redeliveries(lines.unionByName(readers.read_input_table(spark, data_dir, "movie_file_resends")))
+    return ll.movie_file_redeliveries(_delivered_lines(spark, data_dir))
+
+
+def current_movie_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One current row per movie, merged from all file deliveries into the movie
+    table in folder ``table`` (by default a new one under the work folder)."""
+    table = table or fresh_dir(spark, "current-movies")
+    for name in ("movie_csv_lines", "movie_file_resends"):
+        movies = mv.merge_movie_lines(readers.read_input_table(spark, data_dir, name), table)
+    return movies
+
+
+def movie_totals_refreshed(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every change of a director's totals, brought up to date in folder ``table`` (by
+    default a new one under the work folder) with the deliveries that landed since."""
+    return mv.refresh_director_totals(_delivered_lines(spark, data_dir), table or fresh_dir(spark, "director-totals"))
 
 
 def request_delay_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, how long its requests took from sending to receipt."""
     return rq.request_delay_by_job(readers.report_requests(spark, data_dir))
+
+
+def request_data_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest movie file delivery at the time of every request."""
+    return rq.request_data_version(readers.report_requests(spark, data_dir), _delivered_lines(spark, data_dir))
+
+
+def gross_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross by year, country and rating, with every subtotal."""
+    return gr.gross_rollup(readers.movie_metadata(spark, data_dir))
+
+
+def similar_plots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k movies with the most similar plot keywords, for every movie."""
+    return sp.similar_plots(readers.read_input_table(spark, data_dir, "movie_plots"), k)

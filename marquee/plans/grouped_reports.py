@@ -274,3 +274,29 @@ SELECT a.name AS actor_a, b.name AS actor_b, count(*) AS movies, CAST(sum(a.g) A
 FROM n a JOIN n b ON a.rid = b.rid AND a.name < b.name
 GROUP BY a.name, b.name
 """
+
+
+#: The columns of the subtotals, in the order in which ``grouped_by`` names them.
+ROLLUP = ["title_year", "country", "content_rating"]
+
+
+def gross_rollup(movies: DataFrame) -> DataFrame:
+    """Distinct movie rows and their gross by year, country and rating, with subtotals
+    for every combination of the three and the grand total.
+
+    ``grouped_by`` names the columns that a row is grouped by, so a subtotal and a group
+    of unknown year, country or rating stay apart. The rows are summed once for the finest
+    groups, and only those sums are added up eight times. An empty table has no rows.
+    """
+    finest = dedup_rows(movies).groupBy(*ROLLUP).agg(F.count(F.lit(1)).alias("n"), F.sum("gross").alias("g"))
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in ROLLUP])
+    totals = finest.cube(*ROLLUP).agg(named.alias("grouped_by"), F.sum("n").alias("movies"), F.sum("g").alias("gross_total"))
+    return totals.where("movies IS NOT NULL").select("grouped_by", *ROLLUP, "movies", "gross_total")
+
+
+GROSS_ROLLUP_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(title_year) = 0 THEN 'title_year' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+        CASE WHEN grouping(content_rating) = 0 THEN 'content_rating' END) AS grouped_by,
+    title_year, country, content_rating, count(*) AS movies, sum(gross)::BIGINT AS gross_total
+FROM (SELECT DISTINCT * FROM movie_metadata) GROUP BY CUBE (title_year, country, content_rating) HAVING count(*) > 0
+"""

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.running import as_of_join, numbered_facts
 from marquee.operators.movies import actor_credits, explode_genres
 from marquee.operators.relational import (
     GROUP_TOP_K_IN_MEMORY,
@@ -489,3 +490,30 @@ def request_delay_by_job(requests: DataFrame) -> DataFrame:
     ).select(
         "job_name", "requests", "min_delay_us", F.col("p")[0].alias("p50_us"), F.col("p")[1].alias("p90_us"), F.col("p")[2].alias("p99_us"), "max_delay_us"
     )
+
+
+def request_data_version(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every distinct request, the movie file delivery that was the latest when it
+    was received, and how many there had been by then: ``data_version``.
+
+    Before the first delivery that is 0, and file and time are null. Requests with
+    equal ``data_version`` were answered from the same data.
+    """
+    deliveries = lines.select("landed_at", "file_name").distinct()
+    numbered = numbered_facts(deliveries, [F.asc("landed_at"), F.asc("file_name")], "data_version")
+    received = requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    return as_of_join(received, "received_at", numbered, "landed_at", "latest").select(
+        "request_id", F.coalesce("latest.data_version", F.lit(0)).cast("bigint").alias("data_version"), "latest.file_name", "latest.landed_at"
+    )
+
+
+REQUEST_DATA_VERSION_SQL = """
+WITH deliveries AS (
+    SELECT file_name, landed_at, row_number() OVER (ORDER BY landed_at, file_name) AS data_version
+    FROM (SELECT file_name, landed_at FROM movie_csv_lines UNION SELECT file_name, landed_at FROM movie_file_resends)
+), latest AS (
+    SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY landed_at ORDER BY data_version DESC) = 1
+)
+SELECT request_id, coalesce(data_version, 0) AS data_version, file_name, landed_at
+FROM (SELECT DISTINCT request_id, received_at FROM report_requests) ASOF LEFT JOIN latest ON received_at >= landed_at
+"""

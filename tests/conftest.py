@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import MOVIE_COLUMNS, MOVIE_SCHEMA
 
-TABLES = ["movie_metadata", "movie_csv_lines", "client_registry", "text_lines", "report_requests"]
+TABLES = [
+    "movie_metadata", "movie_csv_lines", "movie_file_resends", "client_registry", "client_profiles", "text_lines", "report_requests", "movie_plots",
+]
 
 
 @pytest.fixture(scope="session")
