@@ -20,6 +20,7 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from marquee import file_reports, jobs
+from marquee.operators.relational import check_n
 
 
 def _value(text: str) -> object:
@@ -59,8 +60,18 @@ def main(argv: list[str] | None = None) -> int:
         if not sep:
             parser.error(f"parameters are name=value, got {pair!r}")
         params[name] = _value(value)
+    run = getattr(module, args.job)
+    try:
+        # Wrong parameters end the call before Spark starts or a file is read.
+        inspect.signature(run).bind(None, args.data, **params)
+        if args.job == "movie_file_report":
+            file_reports.movie_report(**{"report": "top_actors"} | params)
+        elif "n" in params:
+            check_n(params["n"])
+    except (TypeError, ValueError) as wrong:
+        parser.error(str(wrong))
     spark = SparkSession.builder.appName(f"marquee {args.job}").getOrCreate()
-    result = getattr(module, args.job)(spark, args.data, **params)
+    result = run(spark, args.data, **params)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

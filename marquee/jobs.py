@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee import file_reports
 from marquee.operators.movies import explode_genres as explode_genre_tokens
 from marquee.operators.relational import dedup_rows
 from marquee.plans import approximate as ap
@@ -420,8 +421,9 @@ def gross_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_from_keywords_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genres predicted from plot keywords for every distinct movie row."""
-    return ml.genre_from_keywords_model(readers.movie_metadata(spark, data_dir))
+    """Genres predicted for every movie with plot keywords, learned from those
+    whose genres are known."""
+    return ml.genre_from_keywords_model(readers.read_input_table(spark, data_dir, "movie_plots"), key=["movie_id"])
 
 
 def actor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,3 +503,14 @@ def gross_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_plots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k movies with the most similar plot keywords, for every movie."""
     return sp.similar_plots(readers.read_input_table(spark, data_dir, "movie_plots"), k)
+
+
+def movie_file_report(spark: SparkSession, data_dir: str, report: str = "top_actors", **params: object) -> DataFrame:
+    """Any movie report over the landed movie files, as numbered JSON rows."""
+    run = file_reports.movie_report(report, **params)
+    return run(ll.parse_movie_lines(readers.read_input_table(spark, data_dir, "movie_csv_lines")))
+
+
+def actor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each actor is in the network of shared movies."""
+    return cg.actor_importance(readers.movie_metadata(spark, data_dir))

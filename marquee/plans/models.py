@@ -9,6 +9,7 @@ distributed, however many genres and keywords there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -196,39 +197,43 @@ def predict_genres(model: GenreModel, docs: DataFrame, key: str) -> DataFrame:
     return scored.select(key, F.array_sort(F.array_union(rest, F.coalesce("likely", none))).alias("predicted_genres"))
 
 
-def keyword_rows(movies: DataFrame) -> DataFrame:
+#: Columns that name a row of the movie table.
+MOVIE_KEY = ["movie_imdb_link", "movie_title"]
+
+
+def keyword_rows(movies: DataFrame, key: Sequence[str] = MOVIE_KEY) -> DataFrame:
     """Distinct movie rows that have keywords, saved for the steps that read them."""
     rows = dedup_rows(movies).where(F.col("plot_keywords").isNotNull())
-    return saved(rows.select("movie_imdb_link", "movie_title", "genres", "plot_keywords"), "keyword-rows")
+    return saved(rows.select(*key, "genres", "plot_keywords"), "keyword-rows")
 
 
-def genre_docs(rows: DataFrame) -> DataFrame:
+def genre_docs(rows: DataFrame, key: Sequence[str] = MOVIE_KEY) -> DataFrame:
     """Rows with genres: the movie, its keyword text, and keywords and genres as arrays."""
     return rows.where(F.col("genres").isNotNull()).select(
-        "movie_imdb_link", "movie_title", "plot_keywords", keyword_set().alias("keywords"), genre_set().alias("labels")
+        *key, "plot_keywords", keyword_set().alias("keywords"), genre_set().alias("labels")
     )
 
 
-def genre_from_keywords_model(movies: DataFrame) -> DataFrame:
+def genre_from_keywords_model(movies: DataFrame, key: Sequence[str] = MOVIE_KEY) -> DataFrame:
     """Train on every distinct row with keywords and genres, and predict the
     genres of every distinct row that has keywords.
 
     A prediction depends on the keywords alone, so each keyword text is scored
     once."""
-    rows = keyword_rows(movies)
-    model = fit_genre_model(genre_docs(rows))
+    rows = keyword_rows(movies, key)
+    model = fit_genre_model(genre_docs(rows, key))
     texts = rows.select("plot_keywords").distinct().withColumn("keywords", keyword_set())
     predicted = predict_genres(model, texts, "plot_keywords")
-    return join_hot_keys(rows, predicted, ["plot_keywords"], ["movie_imdb_link", "movie_title"]).select(
-        "movie_imdb_link", "movie_title", "genres", "predicted_genres"
+    return join_hot_keys(rows, predicted, ["plot_keywords"], list(key)).select(
+        *key, "genres", "predicted_genres"
     )
 
 
-def evaluate_genre_model(movies: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+def evaluate_genre_model(movies: DataFrame, test_fraction: float = 0.2, seed: int = 7, key: Sequence[str] = MOVIE_KEY) -> DataFrame:
     """Held-out micro-averaged precision, recall and F1, and the per-genre
     accuracy, beside a baseline that predicts each genre by its prior alone."""
-    docs = genre_docs(keyword_rows(movies))
-    held = holdout_flag(F.struct("movie_imdb_link", "movie_title"), test_fraction, seed)
+    docs = genre_docs(keyword_rows(movies, key), key)
+    held = holdout_flag(F.struct(*key), test_fraction, seed)
     train, test = docs.where(~held), docs.where(held)
     model = fit_genre_model(train)
     predicted = predict_genres(model, test.select("plot_keywords", "keywords").distinct(), "plot_keywords")

@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.running import as_of_join, numbered_facts
 from marquee.operators.movies import actor_credits, explode_genres
 from marquee.operators.relational import (
     GROUP_TOP_K_IN_MEMORY,
@@ -33,6 +32,7 @@ from marquee.operators.relational import (
     top_k_ranked,
     total_ordering,
 )
+from marquee.operators.running import as_of_join
 from marquee.plans import movie_reports as mr
 from marquee.plans.movie_reports import GENRE_SEARCH_COLUMNS
 from marquee.session import saved
@@ -500,7 +500,7 @@ def request_data_version(requests: DataFrame, lines: DataFrame) -> DataFrame:
     equal ``data_version`` were answered from the same data.
     """
     deliveries = lines.select("landed_at", "file_name").distinct()
-    numbered = numbered_facts(deliveries, [F.asc("landed_at"), F.asc("file_name")], "data_version")
+    numbered = rank_rows(deliveries, [F.asc("landed_at"), F.asc("file_name")], "data_version").select("landed_at", "file_name", "data_version")
     received = requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
     return as_of_join(received, "received_at", numbered, "landed_at", "latest").select(
         "request_id", F.coalesce("latest.data_version", F.lit(0)).cast("bigint").alias("data_version"), "latest.file_name", "latest.landed_at"

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
+import marquee.__main__
+from marquee import file_reports, jobs
 from marquee.__main__ import job_names, main
+from marquee.sources.sinks import to_json_rows
 
 
 def test_lists_the_jobs():
@@ -30,3 +35,22 @@ def test_runs_a_report_over_a_csv_file(spark, data_root, tmp_path, capsys):
     assert main(["top_directors", csv, "n=2", "--files"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 2 and "director_name" in lines[0]
+
+
+@pytest.mark.parametrize(
+    "params", [["report=best_actors"], ["report=top_actors", "n=-1"], ["report=top_actors", "n=ten"], ["report=movies_by_genre"], ["report=genre_list", "n=3"]]
+)
+def test_wrong_report_parameters_end_the_call_before_spark_starts(params, monkeypatch, capsys):
+    monkeypatch.setattr(marquee.__main__, "SparkSession", None)
+    with pytest.raises(SystemExit):
+        main(["movie_file_report", "/no/such/file.csv", *params, "--files"])
+    assert "error:" in capsys.readouterr().err
+
+
+def test_file_report_numbers_its_rows(spark, data_root, capsys):
+    folder = f"{data_root}/sf0.001"
+    movies = jobs.read_movies_csv(spark, folder)
+    for name, params in {"top_directors": {"n": 7}, "genre_list": {}, "movies_by_genre": {"genre": "Drama"}}.items():
+        wanted = to_json_rows(file_reports.MOVIE_REPORTS[name][0](movies, **params)).collect()
+        found = jobs.movie_file_report(spark, folder, name, **params).orderBy("row_no").collect()
+        assert [tuple(row) for row in found] == [(i, row["json"]) for i, row in enumerate(wanted, start=1)]

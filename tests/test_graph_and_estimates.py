@@ -4,8 +4,10 @@ held-out rows."""
 
 from __future__ import annotations
 
+import itertools
 from collections import deque
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +218,30 @@ def test_genre_model_learns_from_informative_keywords(spark):
     movies = movie_rows(spark, rows)
     m = ml.evaluate_genre_model(movies).first()
     assert m["model_f1"] > 0.95 and m["model_f1"] > (m["baseline_f1"] or 0) + 0.5
+
+
+@pytest.mark.parametrize("casts", ["made up", "sf0.001"])
+def test_actor_importance_solves_its_equations(spark, data_root, casts):
+    if casts == "made up":
+        # One hub, a pair apart from the rest, a repeated row and an actor alone.
+        rows = [("Hub", f"A{i}", f"A{i + 1}") for i in range(40)] + [("X", "Y", None), ("X", "Y", "Y"), ("Hub", "A1", "A2"), ("Alone", None, "Alone")]
+        movies = movie_rows(spark, [dict(zip(ACTOR_COLUMNS, row)) for row in rows])
+    else:
+        movies = spark.read.parquet(f"{data_root}/{casts}/movie_metadata.parquet")
+    shared = [set(row) - {None} for row in movies.distinct().select(*ACTOR_COLUMNS).collect()]
+    names = sorted({name for row in shared if len(row) > 1 for name in row})
+    place = {name: i for i, name in enumerate(names)}
+    weights = np.zeros((len(names), len(names)))
+    for row in shared:
+        for a, b in itertools.permutations(row, 2):
+            weights[place[a], place[b]] += 1
+    wanted = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(axis=0), np.full(len(names), 0.15))
+    found = {row["actor_name"]: row["importance"] for row in cg.actor_importance(movies).collect()}
+    assert sorted(found) == names
+    assert [found[name] for name in names] == pytest.approx(wanted.tolist(), rel=1e-3)
+
+
+def test_genre_model_beats_the_usual_genres_on_held_out_plots(spark, data_root):
+    plots = spark.read.parquet(f"{data_root}/sf0.01/movie_plots.parquet")
+    scores = ml.evaluate_genre_model(plots, key=["movie_id"]).first()
+    assert scores["model_f1"] > scores["baseline_f1"] + 0.1 and scores["model_accuracy"] > scores["baseline_accuracy"]
