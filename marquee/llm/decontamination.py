@@ -37,7 +37,7 @@ def _words_at(words: Words, first: int, count: int) -> bytes:
 
 
 def _window_parts(benchmark: DataFrame, limit: int) -> Iterator[Windows]:
-    """The benchmark's windows, in parts of about ``limit`` windows."""
+    """The benchmark's windows, in parts of ``limit`` windows at most."""
     part: Windows = defaultdict(lambda: defaultdict(set))
     held = 0
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text"))
@@ -47,10 +47,10 @@ def _window_parts(benchmark: DataFrame, limit: int) -> Iterator[Windows]:
         for first in range(len(words.hashes) - size + 1) if size else ():
             part[size][_words_at(words, first, size)].add(item)
             held += 1
-        if held >= limit:
-            yield {size: dict(found) for size, found in part.items()}
-            part.clear()
-            held = 0
+            if held >= limit:
+                yield {size: dict(found) for size, found in part.items()}
+                part.clear()
+                held = 0
     if held:
         yield {size: dict(found) for size, found in part.items()}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +88,62 @@ def test_notices_are_found_however_they_are_laid_out(spark, odd):
     assert licenses.find_licenses(odd).where("size(licenses) > 0").count() == 0
 
 
-def test_size_bounds_lose_no_match():
-    for a in range(1, 60):
-        low, high = licenses.size_bounds(a, 0.8)
-        assert all(low - 1e-9 <= b <= high + 1e-9 for b in range(1, 200) if 2 * min(a, b) / (a + b) >= 0.8)
+def notices_by_search(text: str, templates: list[tuple[str, str]], threshold: float = 0.8) -> list[tuple[str, float]]:
+    """Every stretch of a text against every template, the best ones first."""
+    words = words_of(text)
+    pairs = list(zip(words, words[1:]))
+    found = []
+    for name, template in templates:
+        own = words_of(template)
+        own = Counter(zip(own, own[1:]))
+        for i in range(len(pairs)):
+            best = (0.0, 0, 0)
+            for j in range(i + 1, len(pairs) + 1):
+                if pairs[i] in own and pairs[j - 1] in own:
+                    common = (Counter(pairs[i:j]) & own).total()
+                    best = max(best, (2 * common / (j - i + own.total()), -j, common))
+            if best[0] >= threshold:
+                found.append((-best[2], -best[0], i, -best[1], name))
+    taken, notices = set(), []
+    for _, score, i, j, name in sorted(found):
+        if not taken & set(range(i, j + 1)):
+            taken |= set(range(i, j + 1))
+            notices.append((i, name, pytest.approx(-score)))
+    return [(name, score) for _, name, score in sorted(notices, key=lambda notice: notice[0])]
+
+
+def test_notices_equal_a_search_of_every_stretch(spark):
+    draw = random.Random(11)
+    # Made-up notices; in the second the opening recurs.
+    templates = [("one", "use of this work is free for all who name the author of it"), ("two", "the work and the work and the work of others is free"), ("three", "use of this work is free for all")]
+    texts = []
+    for _ in range(60):
+        words = draw.choice(templates)[1].split() + draw.choice([[], draw.choice(templates)[1].split()])
+        for _ in range(draw.randint(0, 5)):
+            words.insert(draw.randrange(len(words)), draw.choice(["really", "the", "work", "free"]))
+        texts.append(" ".join(prose(draw.randrange(99), 5) + words + prose(draw.randrange(99), 4)))
+    found = licenses.find_licenses(documents(spark, [(i, text, "a") for i, text in enumerate(texts)]), templates).collect()
+    assert {r["row"]["doc_id"]: [(x.license, x.score) for x in r.licenses] for r in found} == {
+        i: notices_by_search(text, templates) for i, text in enumerate(texts)
+    }
+
+
+def test_standard_headers_and_similar_licences_are_told_apart(spark):
+    header = (
+        "Copyright (C) 2020 Somebody\n\n This program is free software: you can redistribute it and/or modify\n it under the terms of the GNU "
+        "General Public License as published by\n the Free Software Foundation, either version 3 of the License, or\n (at your option) any later version.\n"
+    )
+    bsd = dict(licenses.NOTICES)["BSD-3-Clause"].replace("the copyright holder", "Example Labs")
+    texts = [header, header.replace("version 3", "version 2"), licenses.BSD_CONDITIONS, bsd]
+    found = licenses.find_licenses(documents(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert {r["row"]["doc_id"]: [x.license for x in r.licenses] for r in found} == {0: ["GPL-3.0"], 1: ["GPL-2.0"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"]}
+
+
+def test_every_notice_is_found_in_its_own_text(spark):
+    found = licenses.find_licenses(documents(spark, [(i, text, "a") for i, (_, text) in enumerate(licenses.NOTICES)])).collect()
+    assert {r["row"]["doc_id"]: [(x.license, x.score) for x in r.licenses] for r in found} == {
+        i: [(name, 1.0)] for i, (name, _) in enumerate(licenses.NOTICES)
+    }
 
 
 def test_patterns_and_random_strings(spark):
