@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import file_reports
+from marquee import file_reports, published_reports
 from marquee.operators.movies import explode_genres as explode_genre_tokens
 from marquee.operators.relational import dedup_rows
 from marquee.plans import approximate as ap
@@ -514,3 +514,12 @@ def movie_file_report(spark: SparkSession, data_dir: str, report: str = "top_act
 def actor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each actor is in the network of shared movies."""
     return cg.actor_importance(readers.movie_metadata(spark, data_dir))
+
+
+def publish_movie_reports(
+    spark: SparkSession, data_dir: str, n: int = 10, folder: str | None = None, url: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Merge all landed files into the current movies in ``folder`` (by default a new one
+    under the work folder) and publish every general report from them."""
+    lines = _delivered_lines(spark, data_dir)
+    return published_reports.publish_movie_reports(lines, folder or fresh_dir(spark, "published-reports"), url or derby_url(spark), n, properties=properties)
