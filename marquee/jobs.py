@@ -385,6 +385,11 @@ def frequent_words(spark: SparkSession, data_dir: str, phi: float = 0.001) -> Da
     return ap.frequent_words(readers.text_lines(spark, data_dir), phi)
 
 
+def frequent_words_sketch(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
+    """Words with at least ``phi`` of all tokens and their estimated counts, in one pass."""
+    return ap.frequent_words_sketch(readers.text_lines(spark, data_dir), phi)
+
+
 def approx_gross_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of gross per genre."""
     return ap.approx_gross_quantiles_by_genre(readers.movie_metadata(spark, data_dir))
@@ -516,6 +521,11 @@ def actor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cg.actor_importance(readers.movie_metadata(spark, data_dir))
 
 
+def actor_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit the best-connected group of each actor is."""
+    return cg.actor_core_numbers(readers.movie_metadata(spark, data_dir))
+
+
 def publish_movie_reports(
     spark: SparkSession, data_dir: str, n: int = 10, folder: str | None = None, url: str | None = None, properties: dict[str, str] | None = None
 ) -> DataFrame:

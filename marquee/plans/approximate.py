@@ -11,6 +11,8 @@ returned; it lies within any error bound.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ DISTINCT_RSD = 0.004
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000
 
+# Groups in which the sketches of all partitions are merged before the last merge.
+SKETCH_GROUPS = 1000
+
 
 def approx_distinct_actors(movies: DataFrame) -> DataFrame:
     """Estimated number of distinct non-null actor names over the three slots."""
@@ -76,6 +81,34 @@ SELECT word, CAST(n AS DOUBLE) AS count_estimate FROM c WHERE n >= {phi} * (SELE
 """
 
 
+def frequent_words_sketch(lines: DataFrame, phi: float = 0.001) -> DataFrame:
+    """Words that make up at least ``phi`` of the tokens, found in one pass that
+    shuffles no words.
+
+    Every word with that share is returned, and none with less than half of it. An
+    estimate is never too low, and too high by ``phi / 2`` of the tokens at most. Each
+    task keeps a sketch of the most frequent items; the sketches are merged in groups
+    first, so that no task receives one from every partition. Shares below 0.00002
+    need a larger sketch than Spark allows: use ``frequent_words`` for them.
+    """
+    if not (2e-5 <= phi <= 1):
+        raise ValueError(f"phi must be in [0.00002, 1], got {phi!r}")
+    tracked = math.ceil(10 / phi)
+    sketches = (
+        words(lines)
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)))
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("tokens"))
+    )
+    # Grouped by a constant, so that no text gives no sketch rather than an empty one.
+    merged = sketches.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("tokens").alias("tokens"))
+    found = merged.select(
+        "tokens", F.expr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / phi)}))").alias("word", "estimate")
+    )
+    return found.where(F.col("estimate") >= F.lit(phi) * F.col("tokens")).select(
+        "word", F.col("estimate").cast("double").alias("count_estimate")
+    )
+
+
 def approx_gross_quantiles_by_genre(movies: DataFrame) -> DataFrame:
     """Per genre: rows with a gross, and approximate median, 90th and 99th
     percentile of their gross."""
