@@ -5,15 +5,17 @@ is one window. The windows, hashed, are sent to every task. The texts are
 scanned once for windows of the same lengths, each match is verified word by
 word, and every word inside a match counts as hit.
 
-A benchmark with more windows than one task should hold is searched in several
-passes over the texts, each with a part of the items, so its size is not bound
-by memory.
+A benchmark with more windows than one task should hold is first cut down to the
+windows that occur in the texts: one scan with a bit table of fixed size finds the
+candidates, a join by hash those that the benchmark holds. If even these are too
+many, they are searched in several passes, so no benchmark is bound by memory.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.rows import map_texts
-from marquee.llm.words import Words, hash_words, window_hashes
+from marquee.llm.words import Words, bounded_slices, hash_words, window_hashes
+from marquee.operators.relational import join_hot_keys
 from marquee.session import saved
 
 WINDOW_WORDS = 13
 RESULTS = "n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:int,stop:int>>"
+#: Places of the table that picks candidates, as a power of two; one byte each.
+TABLE_BITS = 26
 
 #: For each window length, the item ids of each window's words.
 Windows = dict[int, dict[bytes, set[str]]]
@@ -55,6 +60,59 @@ def _window_parts(benchmark: DataFrame, limit: int) -> Iterator[Windows]:
         yield {size: dict(found) for size, found in part.items()}
 
 
+def _all_windows(benchmark: DataFrame) -> DataFrame:
+    """Every window as an item of its own, with its length and hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, "text"):
+            words = hash_words(batch.column("text"))
+            text_of = words.text_of()
+            sizes = np.minimum(np.diff(words.first), WINDOW_WORDS)
+            for size in np.unique(sizes[sizes > 0]):
+                start, hashes = window_hashes(words, size)
+                own = sizes[text_of[start]] == size
+                start, hashes = start[own], hashes[own]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("item_id").take(pa.array(text_of[start])),
+                        pa.array([_words_at(words, first, size).decode() for first in start], pa.string()),
+                        pa.array(np.full(len(start), size, dtype=np.int32)),
+                        pa.array(hashes.view(np.int64)),
+                    ],
+                    ["item_id", "text", "size", "hash"],
+                )
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    return items.mapInArrow(cut, "item_id string, text string, size int, hash bigint")
+
+
+def _occurring_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark's windows that occur in ``docs``, each as an item of its own."""
+    windows = saved(_all_windows(benchmark), "benchmark-windows")
+    sizes = [row[0] for row in windows.select("size").distinct().collect()]
+    # Each hash marks two places, so at most one number per place reaches the driver.
+    low, high = F.col("hash").bitwiseAND((1 << TABLE_BITS) - 1), F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    places = windows.select(F.explode(F.array(low.cast("int"), high.cast("int"))).alias("place")).distinct().toArrow()
+    table = np.zeros(1 << TABLE_BITS, dtype=bool)
+    table[places.column("place").to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = shared.value
+        for batch in bounded_slices(batches, "text"):
+            words = hash_words(batch.column("text"))
+            for size in sizes:
+                hashes = window_hashes(words, size)[1]
+                hashes = hashes[marked[hashes & np.uint64(len(marked) - 1)]]
+                hashes = np.unique(hashes[marked[hashes >> np.uint64(64 - TABLE_BITS)]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes), size, dtype=np.int32)), pa.array(hashes.view(np.int64))], ["size", "hash"]
+                )
+
+    found = docs.select("text").mapInArrow(candidates, "size int, hash bigint").distinct()
+    return join_hot_keys(windows, found, ["size", "hash"], ["item_id"], "left_semi").select("item_id", "text")
+
+
 def _hash_tables(windows: Windows) -> dict[int, np.ndarray]:
     """For each length, a table that is true where a window's hash points."""
     tables = {}
@@ -123,8 +181,11 @@ def find_benchmark_passages(
     words; benchmark items without words are never found, and a null item id
     counts as an empty one.
     """
+    parts: Iterable[Windows] = list(islice(_window_parts(benchmark, windows_at_once), 2))
+    if len(parts) > 1:
+        parts = _window_parts(_occurring_windows(docs, benchmark), windows_at_once)
     found = None
-    for part in _window_parts(benchmark, windows_at_once):
+    for part in parts:
         if found is None:
             # Later passes need the text again, so it stays in ``row`` for now.
             found = _search(docs, part, None, False)

@@ -57,6 +57,24 @@ def test_benchmark_passages(spark, odd, odd_rows, at_once):
     assert any(row[3] for row in got)
 
 
+def test_a_large_benchmark_is_cut_down_to_what_occurs(spark, monkeypatch):
+    texts = [prose(seed, 200) for seed in range(6)]
+    docs = documents(spark, [(i, " ".join(text), "a") for i, text in enumerate(texts)] + [(6, None, "a")])
+    # 4,001 items that occur nowhere, a passage in one text, and an item of two words that another one holds.
+    items = [(i, f"absent{i} " * 20) for i in range(4001)] + [(5000, " ".join(texts[2][50:80])), (5001, " ".join(texts[4][7:9]))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    passes = []
+    search = decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *args: passes.append(args) or search(*args))
+    found = decontamination.find_benchmark_passages(docs, benchmark, ["doc_id"], 1000)
+    assert len(passes) == 1
+    found = {r["row"]["doc_id"]: (r["n_hit"], r["items"]) for r in found.collect()}
+    assert found[2][0] >= 30 and "5000" in found[2][1]
+    assert found[4][0] >= 2 and "5001" in found[4][1]
+    whole = decontamination.find_benchmark_passages(docs, benchmark, ["doc_id"])
+    assert found == {r["row"]["doc_id"]: (r["n_hit"], r["items"]) for r in whole.collect()}
+
+
 def test_passages_are_dropped_or_cut_out(spark):
     passage, own = prose(3, 20), prose(4, 500)
     docs = documents(spark, [(1, " ".join(passage + own[:50]), "a"), (2, f"{' '.join(own)} {' '.join(passage)}.", "a"), (3, None, "a")])
