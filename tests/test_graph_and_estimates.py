@@ -299,6 +299,15 @@ def test_actor_core_numbers_match_peeling(spark, data_root, casts):
     assert {row["actor_name"]: row["core_number"] for row in found} == wanted
 
 
+def test_links_stay_where_they_are_for_few_actors(spark):
+    links = spark.range(1_000).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b"))
+    values = spark.range(7).select(F.col("id").alias("b"), F.lit(1.0).alias("now"))
+    few, many = (cg._with_values(links, values, "b", "a", actors) for actors in (7, cg.MOST_HELD + 1))
+    assert "hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in many._jdf.queryExecution().executedPlan().toString()
+    assert sorted(few.collect()) == sorted(many.select(*few.columns).collect())
+
+
 def test_genre_model_beats_the_usual_genres_on_held_out_plots(spark, data_root):
     plots = spark.read.parquet(f"{data_root}/sf0.01/movie_plots.parquet")
     scores = ml.evaluate_genre_model(plots, key=["movie_id"]).first()
