@@ -299,6 +299,19 @@ def test_actor_core_numbers_match_peeling(spark, data_root, casts):
     assert {row["actor_name"]: row["core_number"] for row in found} == wanted
 
 
+@pytest.mark.parametrize("few_changes", [0, 1])
+@pytest.mark.parametrize("held", [0, 1_000])
+def test_actor_core_numbers_are_the_same_by_every_path(spark, monkeypatch, few_changes, held):
+    monkeypatch.setattr(cg, "MOST_HELD", held)
+    monkeypatch.setattr(cg, "FEW_CHANGES", few_changes)
+    # Values fall along two chains of trios, from their ends into a group of five.
+    chain = [(f"{c}{i}", f"{c}{i + 1}", f"{c}{i + 2}") for c in "XY" for i in range(7)]
+    rows = chain + [(a, b, None) for a, b in itertools.combinations(["X8", "Y8", "P", "Q", "R"], 2)]
+    movies = movie_rows(spark, [dict(zip(ACTOR_COLUMNS, row)) for row in rows])
+    found = {row["actor_name"]: row["core_number"] for row in cg.actor_core_numbers(movies).collect()}
+    assert found == cores_by_peeling(*graph_of([row.asDict() for row in movies.collect()]))
+
+
 def test_links_stay_where_they_are_for_few_actors(spark):
     links = spark.range(1_000).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b"))
     values = spark.range(7).select(F.col("id").alias("b"), F.lit(1.0).alias("now"))
