@@ -13,6 +13,7 @@ from marquee.plans import movie_reports as mr
 from marquee.plans import requests as rq
 from marquee.schemas import REQUEST_SCHEMA
 from marquee.sources import readers
+from tests.conftest import movie_rows
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -155,3 +156,17 @@ def test_a_huge_director_request_leaves_the_others_right(spark, small):
     assert got[2] == {1: "b2", 2: "b1"}
     assert 3 not in got
     assert got[4] == {1: "b2", 2: "b1", 3: "b0"}
+
+
+@pytest.mark.parametrize("ranks", [2, 1_000])
+def test_director_answers_are_cut_from_blocks_behind_the_join(spark, monkeypatch, ranks):
+    monkeypatch.setattr(rq, "RANKS_PER_BLOCK", ranks)
+    # Made-up movies and requests: Dee has seven actors, whose credits grow with their number.
+    movies = movie_rows(spark, [{"director_name": "Dee", "actor_1_name": f"A{i}", "actor_2_name": f"A{i}", "actor_3_name": f"A{i}", "gross": i} for i in range(7)])
+    asked = {1: 3, 2: 2147483647, 3: 0, 4: 4}
+    rows = [(i, T0, T0, "top_actors_for_director", f"params = Dee;{n}", "ctx") for i, n in asked.items()]
+    found = rq.director_actor_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), movies)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    wanted = [(i, k + 1, f"A{6 - k}", 3 * (6 - k), 3) for i, n in asked.items() for k in range(min(n, 7))]
+    assert sorted(map(tuple, found.collect())) == wanted
