@@ -21,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,11 @@ NULL_KEY = -(2**63)
 #: How a byte-level tokenizer cuts a text before it merges bytes; no merge
 #: crosses a cut, so each part may be encoded on its own and remembered.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: White space and what lies between, a space in front included: one or more
-#: whole parts, and quicker to find.
+#: English words, white space and what else lies between, a space in front included: one
+#: or more whole parts, and quicker to find. A word ends at its punctuation, so that it is
+#: encoded once whatever follows it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+STRETCHES = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010FFFF])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Stretches and parts whose ids a process remembers before it starts afresh, and the
 #: characters of the longest. Longer ones hardly recur.
 REMEMBERED, LONGEST = 700_000, 40
@@ -128,7 +130,10 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.type).tobytes() for e in self.made.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [e.ids for e in self.made.encode_batch_fast(texts, add_special_tokens=False)]
+        held = np.fromiter(chain.from_iterable(ids), dtype=self.type).tobytes()
+        ends = [self.type.itemsize * end for end in accumulate(map(len, ids), initial=0)]
+        return [held[start:end] for start, end in pairwise(ends)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_parts:
